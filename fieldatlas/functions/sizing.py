@@ -9,20 +9,16 @@ listing-derived work list), not over the large responses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def maybe_broadcast(df: DataFrame, broadcast_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when ``bound`` (default ``df``) has at most ``broadcast_rows`` rows.
+def fits(df: DataFrame, broadcast_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``broadcast_rows`` rows (``0`` means never broadcast).
 
-    ``bound`` must have at least as many rows as ``df`` would produce, such as
-    the work list for the winners chosen from it.  Pass ``broadcast_rows=0``
-    to never broadcast.
+    Counting stops after ``broadcast_rows + 1`` rows.
     """
     limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
     if limit <= 0:
-        return df
-    rows = (bound if bound is not None else df).limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+        return False
+    return df.limit(limit + 1).count() <= limit

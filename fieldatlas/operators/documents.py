@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions import variants as V
+from fieldatlas.functions.frames import keep
 from fieldatlas.functions.contract import (
     CHECKED_EXPLORE_ATTRIBUTES,
     EXPLORE_ATTRIBUTES,
@@ -71,24 +72,45 @@ def _element_problems(elements: Column, attrs, lenient: bool) -> Column:
     return F.flatten(F.transform(elements, per_element))
 
 
+_PREPARED: dict[tuple, list[list[Column]]] = {}
+
+
+def _prepared(key_context, lenient: bool, field_project: bool) -> list[list[Column]]:
+    """The check expressions, built once per Spark context and mode.
+
+    Building them takes thousands of calls into the JVM; the unresolved
+    expressions can be reused by every DataFrame of the same context.
+    """
+    key = (key_context, lenient, field_project)
+    if key not in _PREPARED:
+        _PREPARED[key] = _build_checks(lenient, field_project)
+    return _PREPARED[key]
+
+
 def check_documents(responses: DataFrame, lenient: bool = False, field_project: bool = False) -> DataFrame:
     """Add the verdict of each response and its parsed parts.
 
     Adds ``valid``, ``reason`` ('status', 'malformed', 'invalid' or null),
-    ``errors`` (array of text, null when valid), the parsed header ``_head``
-    (struct of VARIANTs) and ``_elements``, all field elements of the four
-    arrays in order as structs of VARIANTs.  In lenient mode an explicit null
-    counts as absent, for attributes and for the four arrays.
+    ``errors`` (array of text, null when valid), the parsed document ``_doc``
+    (VARIANT), its header ``_head`` (struct of VARIANTs) and ``_elements``,
+    all field elements of the four arrays in order as structs of VARIANTs.  In
+    lenient mode an explicit null counts as absent, for attributes and for the
+    four arrays.
     """
-    attrs = element_attributes(field_project)
-    doc = F.try_parse_json("body")
-    df = responses.withColumn("_doc", doc).withColumn("_head", F.try_variant_get("_doc", "$", HEADER_TYPE))
+    df = responses
+    for stage in _prepared(id(responses.sparkSession.sparkContext._jsc), lenient, field_project):
+        df = df.select("*", *stage)
+    return df
 
-    typed = {a: F.try_variant_get(F.col("_doc"), f"$.fields.{a}", ELEMENTS_TYPE) for a in FIELD_ARRAYS}
-    for a in FIELD_ARRAYS:
-        df = df.withColumn(f"_arr_{a}", typed[a])
-    arr = {a: F.col(f"_arr_{a}") for a in FIELD_ARRAYS}
 
+def _build_checks(lenient: bool, field_project: bool) -> list[list[Column]]:
+    attrs = element_attributes(field_project)
+    stages: list[list[Column]] = [[F.try_parse_json("body").alias("_doc")]]
+    stages.append(
+        [F.try_variant_get("_doc", "$", HEADER_TYPE).alias("_head")]
+        + [F.try_variant_get(F.col("_doc"), f"$.fields.{a}", ELEMENTS_TYPE).alias(f"_arr_{a}") for a in FIELD_ARRAYS]
+    )
+    arr = {a: F.col(f"_arr_{a}") for a in FIELD_ARRAYS}
     any_typed = F.lit(False)
     for a in FIELD_ARRAYS:
         any_typed = any_typed | arr[a].isNotNull()
@@ -115,7 +137,7 @@ def check_documents(responses: DataFrame, lenient: bool = False, field_project:
                                                       V.kind(raw_fields))))
 
     empty = F.array().cast(ELEMENTS_TYPE)
-    df = df.withColumn("_elements", F.concat(*[F.coalesce(arr[a], empty) for a in FIELD_ARRAYS]))
+    stages.append([F.concat(*[F.coalesce(arr[a], empty) for a in FIELD_ARRAYS]).alias("_elements")])
     elements = F.col("_elements")
     has_elements = F.size(elements) > 0
 
@@ -142,7 +164,7 @@ def check_documents(responses: DataFrame, lenient: bool = False, field_project:
         .when(malformed, F.lit("malformed"))
         .when(invalid, F.lit("invalid"))
     )
-    df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    stages.append([reason.alias("reason")])
 
     status_text = F.concat(F.lit("status "), F.coalesce(F.col("status").cast("string"), F.lit("missing")),
                            F.when(F.col("error").isNotNull(), F.concat(F.lit(": "), F.col("error"))).otherwise(
@@ -160,7 +182,10 @@ def check_documents(responses: DataFrame, lenient: bool = False, field_project:
         .when(F.col("reason") == "malformed", F.array(malformed_text))
         .when(F.col("reason") == "invalid", invalid_texts)
     )
-    return df.withColumn("errors", errors)
+    stages.append([F.col("reason").isNull().alias("valid"), errors.alias("errors")])
+    return stages
+
+
 
 
 def validate_explores(checked: DataFrame) -> DataFrame:
@@ -170,9 +195,7 @@ def validate_explores(checked: DataFrame) -> DataFrame:
 
 def quarantine_explores(checked: DataFrame) -> DataFrame:
     """Responses set aside whole, with status, reason and errors."""
-    return checked.where(~F.col("valid")).select(
-        "model_name", "explore_name", "response_id", "status", "reason", "errors"
-    )
+    return keep(checked, ~F.col("valid"), "model_name", "explore_name", "response_id", "status", "reason", "errors")
 
 
 def explore_headers(checked: DataFrame) -> DataFrame:
@@ -183,7 +206,9 @@ def explore_headers(checked: DataFrame) -> DataFrame:
         out = F.try_variant_get(h[key], "$", "string")
         return F.coalesce(out, F.lit(default)) if default is not None else out
 
-    return checked.where("valid").select(
+    return keep(
+        checked,
+        "valid",
         "model_name",
         "explore_name",
         text("name").alias("document_name"),

@@ -45,19 +45,15 @@ def stamp(extracted_at: str | Column | None) -> Column:
     return F.lit(str(extracted_at))
 
 
-def field_rows(checked: DataFrame, extracted_at: str | Column | None = None,
-               field_project: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Inventory rows, before enrichment, of the valid documents in ``checked``.
+_PREPARED: dict[tuple, dict[str, Column]] = {}
 
-    ``checked`` comes from :func:`fieldatlas.operators.documents.check_documents`.
-    ``model_name`` is the requested model, never the document's.  Seen-in
-    columns are 0 and empty lists.  ``keep`` names extra input columns to carry
-    in front of the contract columns (the streaming job keeps ``response_id``).
-    """
+
+def _value_columns(key_context, field_project: bool) -> dict[str, Column]:
+    """Output expressions of every contract column but ``extracted_at``, built once per context."""
+    key = (key_context, field_project)
+    if key in _PREPARED:
+        return _PREPARED[key]
     head = F.col("_head")
-    exploded = checked.where("valid").select(
-        *keep, "model_name", "_head", F.explode("_elements").alias("_f")
-    )
     f = F.col("_f")
     explore_values = {a.column: V.value(head[a.api_name], a) for a in EXPLORE_ATTRIBUTES}
     field_values = {a.column: V.value(f[a.api_name], a) for a in FIELD_ATTRIBUTES}
@@ -76,8 +72,31 @@ def field_rows(checked: DataFrame, extracted_at: str | Column | None = None,
         "total_times_used": F.lit(0).cast("bigint"),
         "seen_models": empty,
         "seen_explores": empty,
-        "extracted_at": stamp(extracted_at),
         "schema_version": F.lit(SCHEMA_VERSION),
     }
     types = {fld.name: fld.dataType for fld in INVENTORY_SCHEMA.fields}
-    return exploded.select(*keep, *[values[c].cast(types[c]).alias(c) for c in INVENTORY_COLUMNS])
+    _PREPARED[key] = {c: v.cast(types[c]).alias(c) for c, v in values.items()}
+    return _PREPARED[key]
+
+
+def field_rows(checked: DataFrame, extracted_at: str | Column | None = None,
+               field_project: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Inventory rows, before enrichment, of the valid documents in ``checked``.
+
+    ``checked`` comes from :func:`fieldatlas.operators.documents.check_documents`.
+    ``model_name`` is the requested model, never the document's.  Seen-in
+    columns are 0 and empty lists.  ``keep`` names extra input columns to carry
+    in front of the contract columns (the streaming job keeps ``response_id``).
+    """
+    exploded = checked.select(
+        *keep, "model_name", "_head", F.explode(F.when(F.col("valid"), F.col("_elements"))).alias("_f")
+    )
+    values = field_values(exploded, extracted_at, field_project)
+    return exploded.select(*keep, *[values[c] for c in INVENTORY_COLUMNS])
+
+
+def field_values(exploded: DataFrame, extracted_at: str | Column | None, field_project: bool) -> dict[str, Column]:
+    """The 46 output expressions over rows holding ``model_name``, ``_head`` and one element ``_f``."""
+    values = dict(_value_columns(id(exploded.sparkSession.sparkContext._jsc), field_project))
+    values["extracted_at"] = stamp(extracted_at).cast("string").alias("extracted_at")
+    return values

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.contract import FIELD_PROJECT
+from fieldatlas.functions.frames import keep
 
 PAIR = ["model_name", "explore_name"]
 KEYS = ["response_id", "run_id", "model_name", "explore_name", "status", "fetched_at"]
@@ -77,7 +78,7 @@ def refetch_outcome_changes(responses: DataFrame) -> DataFrame:
 def document_model_mismatch(checked: DataFrame) -> DataFrame:
     """Valid documents whose own model name is missing or differs from the model requested."""
     doc_model = F.try_variant_get(F.col("_head")["model_name"], "$", "string")
-    return checked.where("valid").select(*PAIR, doc_model.alias("document_model_name")).where(
+    return keep(checked, "valid", *PAIR, doc_model.alias("document_model_name")).where(
         F.col("document_model_name").isNull() | (F.col("document_model_name") != F.col("model_name"))
     )
 
@@ -85,8 +86,8 @@ def document_model_mismatch(checked: DataFrame) -> DataFrame:
 def field_project_mismatch(checked: DataFrame) -> DataFrame:
     """Explores whose fields name a project other than the explore's own, or a null one."""
     explore_project = F.coalesce(F.try_variant_get(F.col("_head")["project_name"], "$", "string"), F.lit(""))
-    elements = checked.where("valid").select(
-        *PAIR, explore_project.alias("explore_project"), F.explode("_elements").alias("_f")
+    elements = checked.select(
+        *PAIR, explore_project.alias("explore_project"), F.explode(F.when(F.col("valid"), F.col("_elements"))).alias("_f")
     )
     v = F.col("_f")[FIELD_PROJECT.api_name]
     text = F.try_variant_get(v, "$", "string")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.contract import GRAIN
+from fieldatlas.functions.frames import keep
 
 PAIR = ["model_name", "explore_name"]
 
@@ -95,9 +96,7 @@ def verify_explore_verdicts(diff: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def reconcile_counts(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Expected rows per explore (the fresh document's four array sizes) against stored rows."""
-    expected = checked.where("valid").select(
-        *PAIR, F.size("_elements").cast("bigint").alias("expected")
-    )
+    expected = keep(checked, "valid", *PAIR, F.size("_elements").cast("bigint").alias("expected"))
     actual = stored.groupBy(*PAIR).agg(F.count("*").cast("bigint").alias("actual"))
     return expected.join(actual, PAIR, "full_outer").select(
         *PAIR,

@@ -27,14 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldatlas.functions.frames import keep
 from fieldatlas.functions.contract import INVENTORY_COLUMNS, INVENTORY_SCHEMA, REJECTS_SCHEMA
 from fieldatlas.operators.documents import check_documents
 from fieldatlas.operators.enrich import enrich_seen_in
-from fieldatlas.operators.flatten import field_rows, now_iso
+from fieldatlas.operators.flatten import field_rows, field_values, now_iso
 from fieldatlas.session import scratch_dir
 from fieldatlas.sinks.inventory import check_format, read_inventory, write_inventory
 from fieldatlas.sources.listing import work_list
-from fieldatlas.sources.responses import latest_responses, spread
+from fieldatlas.sources.responses import latest_responses
 
 REJECT_COLUMNS = [f.name for f in REJECTS_SCHEMA.fields]
 STAGED_SCHEMA = T.StructType(
@@ -68,9 +69,8 @@ class Extraction:
 
 def checked_latest(listing: DataFrame, responses: DataFrame, options: ExtractionOptions) -> DataFrame:
     """The latest response of every pair in scope, parsed and checked."""
-    spark = listing.sparkSession
     pairs = work_list(listing, options.model_filter, options.explore_filter)
-    latest = spread(latest_responses(responses, pairs, options.broadcast_rows), spark)
+    latest = latest_responses(responses, pairs, options.broadcast_rows)
     return check_documents(latest, lenient=options.lenient, field_project=options.field_project)
 
 
@@ -81,17 +81,24 @@ def unenriched_rows(listing: DataFrame, responses: DataFrame, options: Extractio
 
 
 def stage(checked: DataFrame, options: ExtractionOptions, path: str) -> None:
-    """Write field rows and reject rows of one parse into ``path``, split by ``_part``."""
+    """Write the field rows and the reject rows of one parse into ``path``, split by ``_part``.
+
+    One outer explode gives every valid document's elements and exactly one
+    element-less row per rejected document, so each body is parsed once.
+    """
     extracted_at = options.extracted_at if options.extracted_at is not None else now_iso()
-    rows = field_rows(checked, extracted_at, field_project=options.field_project)
-    rows = rows.select(*INVENTORY_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f"_r_{f.name}")
-                                             for f in REJECTS_SCHEMA.fields], F.lit("field").alias("_part"))
-    rejects = checked.where(~F.col("valid")).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in INVENTORY_SCHEMA.fields],
-        *[F.col(c).alias(f"_r_{c}") for c in REJECT_COLUMNS],
-        F.lit("reject").alias("_part"),
+    items = checked.select(
+        "model_name", "_head", "valid", *[F.col(c).alias(f"_r_{c}") for c in REJECT_COLUMNS],
+        F.explode_outer(F.when(F.col("valid"), F.col("_elements"))).alias("_f"),
+    ).where(F.col("_f").isNotNull() | ~F.col("valid"))
+    values = field_values(items, extracted_at, options.field_project)
+    is_reject = ~F.col("valid")
+    staged = items.select(
+        *[F.when(~is_reject, values[c]).alias(c) for c in INVENTORY_COLUMNS],
+        *[F.when(is_reject, F.col(f"_r_{c}")).alias(f"_r_{c}") for c in REJECT_COLUMNS],
+        F.when(is_reject, F.lit("reject")).otherwise(F.lit("field")).alias("_part"),
     )
-    rows.unionByName(rejects).write.mode("errorifexists").partitionBy("_part").parquet(path)
+    staged.write.mode("errorifexists").partitionBy("_part").parquet(path)
 
 
 def extract_inventory(
