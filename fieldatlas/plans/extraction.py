@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldatlas.functions.frames import keep
 from fieldatlas.functions.contract import INVENTORY_COLUMNS, INVENTORY_SCHEMA, REJECTS_SCHEMA
 from fieldatlas.operators.documents import check_documents
 from fieldatlas.operators.enrich import enrich_seen_in
@@ -80,7 +79,8 @@ def unenriched_rows(listing: DataFrame, responses: DataFrame, options: Extractio
     return field_rows(checked, options.extracted_at, field_project=options.field_project)
 
 
-def stage(checked: DataFrame, options: ExtractionOptions, path: str) -> None:
+def stage(checked: DataFrame, options: ExtractionOptions, path: str, carry: tuple[str, ...] = (),
+          mode: str = "errorifexists") -> None:
     """Write the field rows and the reject rows of one parse into ``path``, split by ``_part``.
 
     One outer explode gives every valid document's elements and exactly one
@@ -88,17 +88,18 @@ def stage(checked: DataFrame, options: ExtractionOptions, path: str) -> None:
     """
     extracted_at = options.extracted_at if options.extracted_at is not None else now_iso()
     items = checked.select(
-        "model_name", "_head", "valid", *[F.col(c).alias(f"_r_{c}") for c in REJECT_COLUMNS],
+        *carry, "model_name", "_head", "valid", *[F.col(c).alias(f"_r_{c}") for c in REJECT_COLUMNS],
         F.explode_outer(F.when(F.col("valid"), F.col("_elements"))).alias("_f"),
     ).where(F.col("_f").isNotNull() | ~F.col("valid"))
     values = field_values(items, extracted_at, options.field_project)
     is_reject = ~F.col("valid")
     staged = items.select(
+        *carry,
         *[F.when(~is_reject, values[c]).alias(c) for c in INVENTORY_COLUMNS],
         *[F.when(is_reject, F.col(f"_r_{c}")).alias(f"_r_{c}") for c in REJECT_COLUMNS],
         F.when(is_reject, F.lit("reject")).otherwise(F.lit("field")).alias("_part"),
     )
-    staged.write.mode("errorifexists").partitionBy("_part").parquet(path)
+    staged.write.mode(mode).partitionBy("_part").parquet(path)
 
 
 def extract_inventory(
