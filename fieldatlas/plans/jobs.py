@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from fieldatlas.operators import approx, audit, documents, enrich, reports, runs, specs, verify
 from fieldatlas.operators.flatten import field_rows
 from fieldatlas.plans.extraction import ExtractionOptions, checked_latest, extract_inventory
-from fieldatlas.plans.tables import as_of, read_table
+from fieldatlas.plans.tables import as_of, read_table, table_path
 from fieldatlas.session import scratch_dir
 from fieldatlas.sources import listing as listing_source
 from fieldatlas.sources.responses import latest_responses as pick_latest
+from fieldatlas.streaming import landing
 
 # Scope parameters of the scoped extraction jobs.
 EXPLORE_SCOPE = "order_items"
@@ -382,3 +383,42 @@ def approx_seen_in_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def usage_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return approx.usage_quantiles(_fields(spark, d))
+
+
+# Streaming ----------------------------------------------------------------------
+#
+# Each job streams the whole responses table once with an available-now
+# trigger, so it stops when everything landed so far is processed, and returns
+# what its sink holds afterwards.
+
+
+def _run_stream(spark, d, name, start):
+    root = scratch_dir(spark, name)
+    stream = landing.response_stream_at(spark, table_path(d, "explore_responses"))
+    query = start(stream, f"{root}/sink", f"{root}/checkpoint")
+    query.awaitTermination()
+    return f"{root}/sink"
+
+
+def stream_field_rows(spark: SparkSession, d: str) -> DataFrame:
+    sink = _run_stream(spark, d, "stream-fields",
+                       lambda s, out, ck: landing.stream_fields(spark, _listing(spark, d), s, out, ck))
+    return landing.read_streamed_fields(spark, sink)
+
+
+def stream_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    sink = _run_stream(spark, d, "stream-quarantine",
+                       lambda s, out, ck: landing.stream_fields(spark, _listing(spark, d), s, out, ck))
+    return landing.read_streamed_quarantine(spark, sink)
+
+
+def stream_seen_in_summary(spark: SparkSession, d: str) -> DataFrame:
+    sink = _run_stream(spark, d, "stream-seen-in",
+                       lambda s, out, ck: landing.stream_seen_in(spark, _listing(spark, d), s, out, ck))
+    return landing.read_streamed_seen_in(spark, sink)
+
+
+def stream_fetch_progress(spark: SparkSession, d: str) -> DataFrame:
+    sink = _run_stream(spark, d, "stream-progress",
+                       lambda s, out, ck: landing.stream_fetch_progress(spark, s, out, ck))
+    return landing.read_fetch_progress(spark, sink)

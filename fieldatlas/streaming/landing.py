@@ -50,6 +50,20 @@ def read_response_stream(spark: SparkSession, folder: str, file_glob: str | None
     return reader.parquet(folder)
 
 
+def response_stream_at(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed responses at ``path`` as a stream: a folder of files, or one file.
+
+    A file stream watches a folder, so a single file is read as its folder with
+    a filter on the file's name.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return read_response_stream(spark, hpath.getParent().toString(), hpath.getName(), max_files_per_trigger)
+    return read_response_stream(spark, path, None, max_files_per_trigger)
+
+
 def _listed(stream: DataFrame, listing: DataFrame) -> DataFrame:
     pairs = work_list(listing)
     return stream.join(F.broadcast(pairs) if fits(pairs) else pairs, PAIR, "left_semi")
