@@ -98,7 +98,9 @@ def shared_explore_names(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_responses(spark: SparkSession, d: str) -> DataFrame:
-    return pick_latest(_responses(spark, d), listing_source.work_list(_listing(spark, d)))
+    chosen = pick_latest(_responses(spark, d), listing_source.work_list(_listing(spark, d)))
+    return chosen.select("model_name", "explore_name", "response_id", "run_id", "status", "body", "error",
+                         "fetched_at")
 
 
 def fetch_outcomes_per_run(spark: SparkSession, d: str) -> DataFrame:

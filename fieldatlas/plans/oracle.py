@@ -9,6 +9,8 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+# Jobs that return exactly what another job's statement states.
+SAME_AS = {"stream_fetch_progress": "fetch_outcomes_per_run"}
 
 
 def statement(name: str) -> str:
@@ -18,4 +20,5 @@ def statement(name: str) -> str:
 def statements() -> dict[str, str]:
     if not SQL_DIR.exists():
         return {}
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    found = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    return {**found, **{job: found[other] for job, other in SAME_AS.items() if other in found}}
