@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldatlas.operators import approx, audit, documents, enrich, reports, runs, specs, verify
+from fieldatlas.operators import approx, audit, changes, documents, enrich, reports, runs, specs, verify
 from fieldatlas.operators.flatten import field_rows
 from fieldatlas.plans.extraction import ExtractionOptions, checked_latest, extract_inventory
 from fieldatlas.plans.tables import as_of, read_table, table_path
@@ -111,6 +111,12 @@ def refetch_outcome_changes(spark: SparkSession, d: str) -> DataFrame:
     return runs.refetch_outcome_changes(_responses(spark, d))
 
 
+def explore_field_changes(spark: SparkSession, d: str) -> DataFrame:
+    path = scratch_dir(spark, "field-versions")
+    changes.field_versions(_responses(spark, d), listing_source.work_list(_listing(spark, d))).write.parquet(path)
+    return changes.field_changes(spark.read.parquet(path))
+
+
 # Documents -------------------------------------------------------------------
 
 
