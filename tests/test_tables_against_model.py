@@ -2,7 +2,8 @@
 
 The model reads the same Parquet files with pyarrow, row by row, so these
 tests check the jobs on real documents: field rows in strict, lenient and
-field-project modes, verdicts and the seen-in summary.
+field-project modes, verdicts, the seen-in summary, the run summary, grain
+duplicates and coverage gaps.
 """
 
 from __future__ import annotations
@@ -58,3 +59,71 @@ def test_seen_in_summary(tables):
     got = {r["field_name"]: {k: v for k, v in r.asDict().items() if k != "field_name"}
            for r in seen_in_summary(unenriched_rows(lst, rsp, ExtractionOptions(extracted_at="t"))).collect()}
     assert got == want
+
+
+def _listed_pairs(listing):
+    return {(m["name"], e["name"]) for m in listing for e in (m["explores"] or [])}
+
+
+@pytest.fixture(scope="module")
+def folder_rows(data_dir):
+    return {name: (pq.read_table(os.path.join(data_dir, name, "model_listing.parquet")).to_pylist(),
+                   pq.read_table(os.path.join(data_dir, name, "explore_responses.parquet")).to_pylist())
+            for name in FOLDERS}
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_run_summary(spark, data_dir, folder_rows, name):
+    from fieldatlas.plans import jobs
+
+    listing, responses = folder_rows[name]
+    latest = brute.latest(listing, responses)
+    rows = brute.field_rows(listing, responses)
+    want = {
+        "pairs_listed": len(_listed_pairs(listing)),
+        "pairs_attempted": len(latest),
+        "rejected": sum(1 for r in latest.values() if brute.verdict(r)[0] is not None),
+        "field_rows": len(rows),
+        "distinct_grains": len({(r["project_name"], r["model_name"], r["explore_name"], r["field_name"]) for r in rows}),
+        "distinct_field_names": len({r["field_name"] for r in rows}),
+        "distinct_models": len({r["model_name"] for r in rows}),
+        "distinct_explores": len({r["model_name"] + "::" + r["explore_name"] for r in rows}),
+        "distinct_projects": len({r["project_name"] for r in rows}),
+    }
+    got = jobs.run_summary(spark, os.path.join(data_dir, name)).collect()
+    assert len(got) == 1 and got[0].asDict() == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_check_grain(spark, data_dir, folder_rows, name):
+    from fieldatlas.plans import jobs
+
+    listing, responses = folder_rows[name]
+    counts = collections.Counter((r["project_name"], r["model_name"], r["explore_name"], r["field_name"])
+                                 for r in brute.field_rows(listing, responses))
+    want = {k: n for k, n in counts.items() if n > 1}
+    got = {(r.project_name, r.model_name, r.explore_name, r.field_name): r.occurrences
+           for r in jobs.check_grain(spark, os.path.join(data_dir, name)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_explore_coverage(spark, data_dir, folder_rows, name):
+    from fieldatlas.plans import jobs
+
+    listing, responses = folder_rows[name]
+    latest = brute.latest(listing, responses)
+    want = {}
+    for pair in _listed_pairs(listing):
+        r = latest.get(pair)
+        if r is None:
+            want[pair] = ("never_fetched", None)
+            continue
+        reason, _, elements = brute.verdict(r)
+        if reason is not None:
+            want[pair] = (reason, r["status"])
+        elif not elements:
+            want[pair] = ("empty", r["status"])
+    got = {(r.model_name, r.explore_name): (r.reason, r.status)
+           for r in jobs.explore_coverage(spark, os.path.join(data_dir, name)).collect()}
+    assert got == want
