@@ -127,3 +127,38 @@ def test_explore_coverage(spark, data_dir, folder_rows, name):
     got = {(r.model_name, r.explore_name): (r.reason, r.status)
            for r in jobs.explore_coverage(spark, os.path.join(data_dir, name)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_field_row_reports(spark, data_dir, folder_rows, name):
+    from fieldatlas.plans import jobs
+
+    folder = os.path.join(data_dir, name)
+    listing, responses = folder_rows[name]
+    rows = brute.field_rows(listing, responses)
+
+    categories = collections.Counter(r["category"] for r in rows)
+    assert {r.category: r.field_rows for r in jobs.category_counts(spark, folder).collect()} == categories
+
+    sizes = collections.Counter((r["model_name"], r["explore_name"]) for r in rows)
+    top = sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:10]
+    assert [(r.rank, r.model_name, r.explore_name, r.field_rows) for r in jobs.top_explores(spark, folder).collect()] \
+        == [(i + 1, m, e, n) for i, ((m, e), n) in enumerate(top)]
+
+    summary = brute.seen_in(rows)
+    dead = {n: (s["seen_in_model_count"], s["seen_in_explore_count"]) for n, s in summary.items()
+            if s["total_times_used"] == 0}
+    assert {r.field_name: (r.seen_in_model_count, r.seen_in_explore_count)
+            for r in jobs.dead_fields(spark, folder).collect()} == dead
+
+    by_models = collections.Counter(s["seen_in_model_count"] for s in summary.values())
+    got = {r.seen_in_model_count: (r.name_count, r.share) for r in jobs.visibility_by_model(spark, folder).collect()}
+    assert {k: v[0] for k, v in got.items()} == by_models
+    assert all(abs(v[1] - by_models[k] / len(summary)) < 1e-12 for k, v in got.items())
+
+    per_model = {}
+    for r in rows:
+        n, d = per_model.get(r["model_name"], (0, 0))
+        per_model[r["model_name"]] = (n + 1, d + (r["description"].strip() != ""))
+    got = {r.model_name: (r.field_rows, r.described_rows) for r in jobs.description_coverage(spark, folder).collect()}
+    assert got == per_model
