@@ -162,3 +162,33 @@ def test_field_row_reports(spark, data_dir, folder_rows, name):
         per_model[r["model_name"]] = (n + 1, d + (r["description"].strip() != ""))
     got = {r.model_name: (r.field_rows, r.described_rows) for r in jobs.description_coverage(spark, folder).collect()}
     assert got == per_model
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_legacy_audit(spark, data_dir, folder_rows, name):
+    from fieldatlas.plans import jobs
+
+    folder = os.path.join(data_dir, name)
+    listing, responses = folder_rows[name]
+    legacy = pq.read_table(os.path.join(folder, "legacy_fields.parquet")).to_pylist()
+    ours = {(r["project_name"], r["model_name"], r["explore_name"], r["field_name"])
+            for r in brute.field_rows(listing, responses)}
+    seen = collections.Counter()
+    want = collections.Counter()
+    for r in legacy:
+        grain = (r["project_name"], r["model_name"], r["explore_name"], r["field_name"])
+        if r["model_name"] is None:
+            cls = "null_model"
+        else:
+            seen[grain] += 1
+            cls = "duplicate" if seen[grain] > 1 else ("ok" if grain in ours else "misattributed")
+        want[(*grain, cls)] += 1
+    got = collections.Counter(tuple(r) for r in jobs.audit_legacy_attribution(spark, folder).collect())
+    assert got == want
+
+    classes = collections.Counter(k[4] for k in want.elements())
+    rates = jobs.legacy_audit_rates(spark, folder).collect()[0].asDict()
+    assert rates["legacy_rows"] == len(legacy)
+    for cls in ("null_model", "duplicate", "misattributed", "ok"):
+        assert rates[cls] == classes[cls]
+        assert abs(rates[f"{cls}_rate"] - classes[cls] / len(legacy)) < 1e-12
