@@ -192,3 +192,48 @@ def test_legacy_audit(spark, data_dir, folder_rows, name):
     for cls in ("null_model", "duplicate", "misattributed", "ok"):
         assert rates[cls] == classes[cls]
         assert abs(rates[f"{cls}_rate"] - classes[cls] / len(legacy)) < 1e-12
+
+
+def _text(v):
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return None if v is None else str(v)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_verify_inventory(spark, data_dir, folder_rows, name):
+    from fieldatlas.operators.verify import COMPARED_COLUMNS
+    from fieldatlas.plans import jobs
+
+    folder = os.path.join(data_dir, name)
+    listing, responses = folder_rows[name]
+    fresh_rows = brute.field_rows(listing, responses)
+    explores = {(r["model_name"], r["explore_name"]) for r in fresh_rows}
+    stored_rows = [r for r in pq.read_table(os.path.join(folder, "stored_fields.parquet")).to_pylist()
+                   if (r["model_name"], r["explore_name"]) in explores]
+
+    def by_grain(rows):
+        out = {}
+        for r in rows:
+            out.setdefault((r["project_name"], r["model_name"], r["explore_name"], r["field_name"]), []).append(r)
+        return out
+
+    stored, fresh = by_grain(stored_rows), by_grain(fresh_rows)
+    want = collections.Counter()
+    for grain in set(stored) | set(fresh):
+        s, f = stored.get(grain, []), fresh.get(grain, [])
+        if len(s) > 1 or len(f) > 1:
+            if len(s) > 1:
+                want[(*grain, "duplicate_stored", None, str(len(s)), str(len(f)))] += 1
+            if len(f) > 1:
+                want[(*grain, "duplicate_fresh", None, str(len(s)), str(len(f)))] += 1
+        elif not s:
+            want[(*grain, "missing", None, None, None)] += 1
+        elif not f:
+            want[(*grain, "extra", None, None, None)] += 1
+        else:
+            for c in COMPARED_COLUMNS:
+                if s[0][c] != f[0][c]:
+                    want[(*grain, "mismatch", c, _text(s[0][c]), _text(f[0][c]))] += 1
+    got = collections.Counter(tuple(r) for r in jobs.verify_inventory(spark, folder).collect())
+    assert got == want
