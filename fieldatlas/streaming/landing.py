@@ -11,8 +11,8 @@ checkpoint folder, so a restart after a stop neither repeats nor loses work:
   (``batch=<id>``), replaced if the batch runs again, which makes the write
   idempotent.
 * :func:`stream_seen_in` keeps, per listed pair, only the latest response
-  (late, older landings never replace a newer one) and rewrites the seen-in
-  summary after every micro-batch.
+  in streaming state (late, older landings never replace a newer one) and
+  rewrites the seen-in summary after every micro-batch.
 * :func:`stream_fetch_progress` keeps per-(run, pair) counts in streaming
   state and rolls them up per run after every micro-batch.
 
@@ -22,15 +22,16 @@ values of rows already written), so the field stream stays unenriched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldatlas.functions.contract import INVENTORY_COLUMNS, RESPONSES_SCHEMA
+from fieldatlas.functions import variants as V
+from fieldatlas.functions.contract import EXPLORE_ATTRIBUTES, FIELD_ATTRIBUTES, INVENTORY_COLUMNS, RESPONSES_SCHEMA
 from fieldatlas.functions.sizing import fits
 from fieldatlas.operators.documents import check_documents
 from fieldatlas.operators.enrich import seen_in_summary
-from fieldatlas.operators.flatten import field_rows, now_iso
+from fieldatlas.operators.flatten import now_iso
 from fieldatlas.operators.runs import response_keys, rollup_runs, run_pair_counts
 from fieldatlas.plans.extraction import STAGED_SCHEMA, ExtractionOptions, stage
 from fieldatlas.sources.listing import work_list
@@ -69,20 +70,15 @@ def _listed(stream: DataFrame, listing: DataFrame) -> DataFrame:
     return stream.join(F.broadcast(pairs) if fits(pairs) else pairs, PAIR, "left_semi")
 
 
-def _latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """The largest ``v=<n>`` folder under ``root`` (below ``below`` when given)."""
+def _latest_version(spark: SparkSession, root: str) -> int | None:
+    """The largest ``v=<n>`` folder under ``root``: the output of the newest completed micro-batch."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            n = int(name[2:])
-            if below is None or n < below:
-                versions.append(n)
+    versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
+                if st.isDirectory() and st.getPath().getName().startswith("v=")]
     return max(versions) if versions else None
 
 
@@ -123,58 +119,57 @@ def read_streamed_quarantine(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def _contributions() -> Column:
+    """Per checked response: ``array<struct<explore_name, field_name, times_used>>`` of its field rows.
+
+    Built with ``transform`` over the elements, so one response stays one row;
+    an invalid response contributes an empty array, which still shadows an
+    older valid one of the same pair.
+    """
+    by_column = {a.column: a for a in FIELD_ATTRIBUTES}
+    name, used = by_column["field_name"], by_column["times_used"]
+    explore = next(a for a in EXPLORE_ATTRIBUTES if a.column == "explore_name")
+    doc_explore = V.value(F.col("_head")[explore.api_name], explore).cast("string")
+
+    def row(e: Column) -> Column:
+        return F.struct(doc_explore.alias("explore_name"),
+                        V.value(e[name.api_name], name).cast("string").alias("field_name"),
+                        V.value(e[used.api_name], used).cast("bigint").alias("times_used"))
+
+    empty = F.array().cast("array<struct<explore_name:string,field_name:string,times_used:bigint>>")
+    return F.when(F.col("valid"), F.transform("_elements", row)).otherwise(empty)
+
+
 def stream_seen_in(spark: SparkSession, listing: DataFrame, responses: DataFrame, sink: str, checkpoint: str,
                    available_now: bool = True):
     """Start the stream that keeps the seen-in summary current; returns the streaming query.
 
-    ``sink/state/v=<id>`` holds, per listed pair, its latest response and that
-    response's field contributions; ``sink/summary/v=<id>`` the summary after
-    batch ``id``.  A batch that runs again rewrites its own version from the
-    version before it.
+    A streaming aggregation keeps, per listed pair, the largest
+    ``(fetched_at, response_id)`` with that response's field contributions,
+    so a late, older response never replaces a newer one and copies of one
+    response change nothing.  The state lives in the checkpoint.  In complete
+    mode every micro-batch receives the whole per-pair table: it is written to
+    ``sink/pairs/v=<id>`` and the summary built from it to
+    ``sink/summary/v=<id>``; a batch that runs again rewrites both.
     """
-    stream = _listed(responses, listing)
-    state_root, summary_root = f"{sink}/state", f"{sink}/summary"
+    checked = check_documents(_listed(responses, listing))
+    latest = checked.select(
+        *PAIR, F.struct("fetched_at", "response_id", _contributions().alias("fields")).alias("_v")
+    ).groupBy(*PAIR).agg(F.max("_v").alias("latest"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.select(*PAIR, "fetched_at", "response_id")
-        candidates = keys.groupBy(*PAIR).agg(F.max(F.struct("fetched_at", "response_id")).alias("_w"))
-        prev_version = _latest_version(spark, state_root, below=batch_id)
-        if prev_version is None:
-            prev = spark.createDataFrame([], STATE_SCHEMA)
-        else:
-            prev = spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/v={prev_version}")
-        prev_w = prev.select(*PAIR, F.struct("fetched_at", "response_id").alias("_p")).dropDuplicates(PAIR)
-        changed = candidates.join(prev_w, PAIR, "left").where(F.col("_p").isNull() | (F.col("_w") > F.col("_p")))
-        winners = changed.select(*PAIR, F.col("_w.response_id").alias("response_id"))
-        chosen = batch.join(winners, [*PAIR, "response_id"], "left_semi").dropDuplicates(["response_id"])
-        checked = check_documents(chosen)
-        rows = field_rows(checked, "", keep=("fetched_at", "response_id"))
-        contributions = rows.select(*PAIR, "fetched_at", "response_id", "field_name", "times_used")
-        # Every new winner keeps a marker row, so an invalid or empty latest
-        # response still shadows the older one.
-        markers = chosen.select(*PAIR, "fetched_at", "response_id", F.lit(None).cast("string").alias("field_name"),
-                                F.lit(None).cast("bigint").alias("times_used"))
-        kept = prev.join(winners.select(*PAIR), PAIR, "left_anti")
-        state = kept.unionByName(contributions).unionByName(markers)
-        state.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}")
-        current = spark.read.schema(STATE_SCHEMA).parquet(f"{state_root}/v={batch_id}")
-        seen_in_summary(current.where(F.col("field_name").isNotNull())).write.mode("overwrite").parquet(
-            f"{summary_root}/v={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        pairs_path = f"{sink}/pairs/v={batch_id}"
+        batch.write.mode("overwrite").parquet(pairs_path)
+        rows = spark.read.parquet(pairs_path).select(F.col("model_name"), F.explode("latest.fields").alias("f"))
+        contributions = rows.select("model_name", "f.explore_name", "f.field_name", "f.times_used")
+        seen_in_summary(contributions).write.mode("overwrite").parquet(f"{sink}/summary/v={batch_id}")
+
+    writer = (latest.writeStream.outputMode("complete").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("model_name", T.StringType(), True),
-    T.StructField("explore_name", T.StringType(), True),
-    T.StructField("fetched_at", T.TimestampType(), True),
-    T.StructField("response_id", T.LongType(), True),
-    T.StructField("field_name", T.StringType(), True),
-    T.StructField("times_used", T.LongType(), True),
-])
-
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("field_name", T.StringType(), True),
     T.StructField("seen_in_model_count", T.LongType(), True),
