@@ -3,7 +3,8 @@
 The model reads the same Parquet files with pyarrow, row by row, so these
 tests check the jobs on real documents: field rows in strict, lenient and
 field-project modes, verdicts, the seen-in summary, the run summary, grain
-duplicates and coverage gaps.
+duplicates, coverage gaps, reports, the legacy audit, verification, the field
+stream with its quarantine, and field changes between fetches.
 """
 
 from __future__ import annotations
@@ -237,3 +238,48 @@ def test_verify_inventory(spark, data_dir, folder_rows, name):
                     want[(*grain, "mismatch", c, _text(s[0][c]), _text(f[0][c]))] += 1
     got = collections.Counter(tuple(r) for r in jobs.verify_inventory(spark, folder).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_streamed_field_rows_and_quarantine(spark, data_dir, folder_rows, name, tmp_path):
+    from fieldatlas.plans.tables import table_path
+    from fieldatlas.streaming import landing
+
+    folder = os.path.join(data_dir, name)
+    listing, responses = folder_rows[name]
+    pairs = _listed_pairs(listing)
+    distinct = {r["response_id"]: r for r in responses if (r["model_name"], r["explore_name"]) in pairs}
+    want_rows, want_rejects = collections.Counter(), set()
+    for rid, r in distinct.items():
+        reason, d, elements = brute.verdict(r)
+        if reason is None:
+            for row in brute.rows_of(r["model_name"], d, elements):
+                row.pop("extracted_at")
+                want_rows[(rid, _norm(row))] += 1
+        else:
+            want_rejects.add((rid, r["model_name"], r["explore_name"], r["status"], reason))
+
+    stream = landing.response_stream_at(spark, table_path(folder, "explore_responses"))
+    lst = read_table(spark, folder, "model_listing")
+    landing.stream_fields(spark, lst, stream, f"{tmp_path}/sink", f"{tmp_path}/ck").awaitTermination()
+    got_rows = collections.Counter()
+    for r in landing.read_streamed_fields(spark, f"{tmp_path}/sink").collect():
+        row = r.asDict()
+        rid = row.pop("response_id")
+        row.pop("extracted_at")
+        got_rows[(rid, _norm(row))] += 1
+    assert got_rows == want_rows
+    got_rejects = {tuple(r) for r in landing.read_streamed_quarantine(spark, f"{tmp_path}/sink").collect()}
+    assert got_rejects == want_rejects
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_explore_field_changes(spark, data_dir, folder_rows, name):
+    from test_changes import _expected
+
+    from fieldatlas.plans import jobs
+
+    listing, responses = folder_rows[name]
+    got = {(r.model_name, r.explore_name, r.field_name, r.change, r.previous_response_id, r.latest_response_id)
+           for r in jobs.explore_field_changes(spark, os.path.join(data_dir, name)).collect()}
+    assert got == _expected(listing, responses)
