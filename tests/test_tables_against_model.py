@@ -283,3 +283,60 @@ def test_explore_field_changes(spark, data_dir, folder_rows, name):
     got = {(r.model_name, r.explore_name, r.field_name, r.change, r.previous_response_id, r.latest_response_id)
            for r in jobs.explore_field_changes(spark, os.path.join(data_dir, name)).collect()}
     assert got == _expected(listing, responses)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_more_field_row_reports(spark, data_dir, folder_rows, name):
+    from fieldatlas.plans import jobs
+
+    folder = os.path.join(data_dir, name)
+    listing, responses = folder_rows[name]
+    rows = brute.field_rows(listing, responses)
+
+    per_explore = {}
+    kinds = {"dimension": 0, "measure": 1, "filter": 2, "parameter": 3}
+    for r in rows:
+        counts = per_explore.setdefault((r["model_name"], r["explore_name"]), [0] * 6)
+        counts[kinds.get(r["category"], 4)] += 1
+        counts[5] += 1
+    got = {(r.model_name, r.explore_name): [r.dimensions, r.measures, r.filters, r.parameters, r.other, r.field_rows]
+           for r in jobs.category_counts_per_explore(spark, folder).collect()}
+    assert got == per_explore
+
+    hidden = collections.Counter((r["project_name"], r["model_name"], r["explore_name"], r["field_name"],
+                                  r["times_used"]) for r in rows if r["hidden"] and r["times_used"] > 0)
+    assert collections.Counter(tuple(r) for r in jobs.hidden_fields_in_use(spark, folder).collect()) == hidden
+
+    usage = {}
+    for r in rows:
+        n, used = usage.get((r["model_name"], r["explore_name"]), (0, False))
+        usage[(r["model_name"], r["explore_name"])] = (n + 1, used or r["times_used"] != 0)
+    unused = {k: n for k, (n, used) in usage.items() if not used}
+    assert {(r.model_name, r.explore_name): r.field_rows for r in jobs.unused_explores(spark, folder).collect()} \
+        == unused
+
+    summary = brute.seen_in(rows)
+    top = sorted(summary.items(), key=lambda kv: (-kv[1]["total_times_used"], kv[0]))[:20]
+    assert [tuple(r) for r in jobs.top_fields(spark, folder).collect()] == [
+        (i + 1, n, s["total_times_used"], s["seen_in_model_count"], s["seen_in_explore_count"])
+        for i, (n, s) in enumerate(top)]
+    visible = sorted(summary.items(), key=lambda kv: (-kv[1]["seen_in_explore_count"], kv[0]))[:20]
+    assert [tuple(r) for r in jobs.most_visible_fields(spark, folder).collect()] == [
+        (i + 1, n, s["seen_in_explore_count"], s["seen_in_model_count"], s["total_times_used"])
+        for i, (n, s) in enumerate(visible)]
+
+    by_name = {}
+    for r in rows:
+        b = by_name.setdefault(r["field_name"], [set(), set(), set(), 0])
+        b[0].add(r["project_name"])
+        b[1].add(r["category"])
+        b[2].add(r["field_type"])
+        b[3] += 1
+    collisions = {n: (len(p), sorted(p), c) for n, (p, _, _, c) in by_name.items() if len(p) > 1}
+    got = {r.field_name: (r.project_count, list(r.projects), r.row_count)
+           for r in jobs.cross_project_name_collisions(spark, folder).collect()}
+    assert got == collisions
+    conflicts = {n: (sorted(cs), sorted(ts), c) for n, (_, cs, ts, c) in by_name.items() if len(cs) > 1 or len(ts) > 1}
+    got = {r.field_name: (list(r.categories), list(r.field_types), r.row_count)
+           for r in jobs.field_definition_conflicts(spark, folder).collect()}
+    assert got == conflicts
