@@ -340,3 +340,38 @@ def test_more_field_row_reports(spark, data_dir, folder_rows, name):
     got = {r.field_name: (list(r.categories), list(r.field_types), r.row_count)
            for r in jobs.field_definition_conflicts(spark, folder).collect()}
     assert got == conflicts
+
+
+def _enriched(rows):
+    summary = brute.seen_in(rows)
+    out = collections.Counter()
+    for r in rows:
+        row = dict(r, **summary[r["field_name"]])
+        row.pop("extracted_at")
+        out[_norm(row)] += 1
+    return out
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_scoped_extractions(spark, data_dir, folder_rows, name):
+    from fieldatlas.plans import jobs
+
+    folder = os.path.join(data_dir, name)
+    listing, responses = folder_rows[name]
+
+    def got(df):
+        out = collections.Counter()
+        for r in df.collect():
+            row = r.asDict()
+            row.pop("extracted_at")
+            out[_norm(row)] += 1
+        return out
+
+    in_model = [m for m in listing if m["name"] == jobs.MODEL_SCOPE]
+    assert got(jobs.extract_inventory_for_model(spark, folder)) == _enriched(brute.field_rows(in_model, responses))
+
+    in_explore = [dict(m, explores=[e for e in (m["explores"] or []) if e["name"] == jobs.EXPLORE_SCOPE])
+                  for m in listing]
+    assert got(jobs.extract_inventory_for_explore(spark, folder)) == _enriched(brute.field_rows(in_explore, responses))
+
+    assert got(jobs.extract_field_inventory(spark, folder)) == _enriched(brute.field_rows(listing, responses))
