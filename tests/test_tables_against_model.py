@@ -375,3 +375,31 @@ def test_scoped_extractions(spark, data_dir, folder_rows, name):
     assert got(jobs.extract_inventory_for_explore(spark, folder)) == _enriched(brute.field_rows(in_explore, responses))
 
     assert got(jobs.extract_field_inventory(spark, folder)) == _enriched(brute.field_rows(listing, responses))
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_document_checks_reports(spark, data_dir, folder_rows, name):
+    from fieldatlas.plans import jobs
+
+    folder = os.path.join(data_dir, name)
+    listing, responses = folder_rows[name]
+    valid = {}
+    for pair, r in brute.latest(listing, responses).items():
+        reason, d, elements = brute.verdict(r)
+        if reason is None:
+            valid[pair] = (d, elements)
+
+    mismatched = {pair: d.get("model_name") for pair, (d, _) in valid.items() if d.get("model_name") != pair[0]}
+    got = {(r.model_name, r.explore_name): r.document_model_name
+           for r in jobs.document_model_mismatch(spark, folder).collect()}
+    assert got == mismatched
+
+    stored = collections.Counter((r["model_name"], r["explore_name"])
+                                 for r in pq.read_table(os.path.join(folder, "stored_fields.parquet")).to_pylist())
+    want = {}
+    for pair in set(valid) | set(stored):
+        expected = len(valid[pair][1]) if pair in valid else None
+        want[pair] = (expected, stored.get(pair, 0), expected is not None and expected == stored.get(pair, 0))
+    got = {(r.model_name, r.explore_name): (r.expected, r.actual, r.matches)
+           for r in jobs.reconcile_counts(spark, folder).collect()}
+    assert got == want
