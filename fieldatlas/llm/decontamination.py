@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldatlas.llm.hash_filters import hash_filter, passes
 from fieldatlas.llm.tables import read_table, staged
 
 WINDOW = 8
@@ -31,7 +32,6 @@ seconds degrees""".split())
 NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*(?:%|[a-zA-Z]{1,3})?")
 EDGES = " .,;:!?\"'()[]{}«»¿¡"
 WORD, NUM, UNIT, NAME = range(4)
-FILTER_BITS = 24
 WINDOWS = "id bigint, window bigint, place int, slots array<string>, windows int"
 
 
@@ -96,7 +96,7 @@ class Templates:
 def template_windows(texts: DataFrame, id_column: str, text: str = "text", wanted=None) -> DataFrame:
     """The windows of every text: ``id, window, place, slots, windows`` (how many the text has).
 
-    ``wanted`` is a broadcast bit per hash value; windows without it are left out.
+    ``wanted`` is a broadcast hash filter; windows that it rules out are left out.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         templates = Templates()
@@ -106,8 +106,7 @@ def template_windows(texts: DataFrame, id_column: str, text: str = "text", wante
                 found, kinds, tokens = templates.windows(value)
                 keep = np.arange(len(found))
                 if wanted is not None:
-                    bits = found >> np.uint64(64 - FILTER_BITS)
-                    keep = np.flatnonzero(wanted.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+                    keep = np.flatnonzero(passes(wanted.value, found.view(np.int64)))
                 for i in keep.tolist():
                     slots = [tokens[k].strip(EDGES) for k in range(i, min(i + WINDOW, len(tokens))) if kinds[k] != WORD]
                     out.append((key, int(found[i].view(np.int64)), i, slots, len(found)))
@@ -117,14 +116,6 @@ def template_windows(texts: DataFrame, id_column: str, text: str = "text", wante
     return chosen.where("id IS NOT NULL AND text IS NOT NULL").mapInPandas(run, WINDOWS)
 
 
-def window_filter(windows: DataFrame) -> np.ndarray:
-    """2**24 bits, set for the leading bits of every window's hash."""
-    leading = windows.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bits")).distinct().toPandas()
-    marked = np.zeros(2**FILTER_BITS, bool)
-    marked[leading["bits"].to_numpy(np.int64)] = True
-    return np.packbits(marked, bitorder="little")
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.4, doc_id: str = "doc_id",
                item_id: str = "item_id") -> DataFrame:
     """One row for each document and benchmark passage found in it.
@@ -134,7 +125,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.4, do
     Null texts and ids match nothing.
     """
     items = staged(template_windows(benchmark, item_id), "benchmark-windows")
-    wanted = docs.sparkSession.sparkContext.broadcast(window_filter(items))
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        hash_filter(items.select(F.col("window").alias("hash"))))
     found = template_windows(docs, doc_id, wanted=wanted).select(
         F.col("id").alias(doc_id), "window", F.col("place").alias("at"), F.col("slots").alias("values"))
     pairs = found.join(items.withColumnRenamed("id", item_id), "window").where("size(slots) = size(values)")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.llm.components import connected_components
+from fieldatlas.llm.hash_filters import hash_filter, passes
 from fieldatlas.llm.shingles import MinHash, shingle_set
 from fieldatlas.llm.tables import read_table, staged
 
@@ -56,7 +57,7 @@ def least_matches(similarity: float, miss: float = MISS) -> list[int]:
 
 
 def _signatures(text: str, words: int, rows: int):
-    columns = ["doc_id", "n_shingles", "set_id", "bands", "signature"]
+    columns = ["doc_id", "n_shingles", "set_id", "bands"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         minhash = MinHash(HASHES)
@@ -65,13 +66,12 @@ def _signatures(text: str, words: int, rows: int):
             for doc_id, t in zip(batch["doc_id"], batch[text], strict=True):
                 shingles = shingle_set(t, words)
                 if not len(shingles):
-                    out.append((doc_id, 0, None, None, None))
+                    out.append((doc_id, 0, None, None))
                     continue
                 low = minhash(shingles)
                 bands = [int.from_bytes(hashlib.blake2b(low[i : i + rows].tobytes() + bytes([i // rows]), digest_size=8)
                                         .digest(), "little", signed=True) for i in range(0, HASHES - rows + 1, rows)]
-                out.append((doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), bands,
-                            low.astype(np.uint8).tobytes()))
+                out.append((doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), bands))
             yield pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
 
     return run
@@ -126,25 +126,41 @@ def _links(percent: int, similarity: float):
     return run
 
 
+def full_sets(docs: DataFrame, ids: DataFrame, words: int, text: str) -> DataFrame:
+    """``id, signature, shingles`` of the documents in ``ids``, and of a few others.
+
+    A filter of fixed size picks the documents where their texts are read, so no other text
+    is shuffled.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(ids.select(F.xxhash64("id").alias("hash"))))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        minhash = MinHash(HASHES)
+        for batch in batches:
+            chosen = batch[passes(wanted.value, batch["hash"].to_numpy())]
+            for at in range(0, len(chosen), 500):
+                some = chosen.iloc[at : at + 500]
+                sets = [shingle_set(t, words) for t in some["text"]]
+                yield pd.DataFrame({"id": some["id"].to_numpy(), "shingles": [s.tobytes() for s in sets],
+                                    "signature": [minhash(s).astype(np.uint8).tobytes() for s in sets]})
+
+    return (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("id"), F.col(text).alias("text"))
+            .withColumn("hash", F.xxhash64("id")).mapInPandas(run, "id bigint, shingles binary, signature binary"))
+
+
 def similar_links(docs: DataFrame, sets: DataFrame, percent: int, words: int, text: str = "text") -> DataFrame:
     """Links ``a, b`` between similar sets that join all of them into their groups.
 
-    ``sets`` has ``id, bands, signature``, one row per distinct set.
+    ``sets`` has ``id, bands``, one row per distinct set.
     """
-    bands = sets.select("id", F.explode("bands").alias("band"))
+    # Dealt out once, for the count and for the join.
+    bands = sets.select("id", F.explode("bands").alias("band")).repartition("band")
     lowest = bands.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    near = bands.join(lowest, "band").select(F.col("id").alias("a"), "b")
+    near = bands.join(lowest.hint("merge"), "band").select(F.col("id").alias("a"), "b")
     families = staged(connected_components(near).withColumnRenamed("component", "family"), "families")
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-
-    @F.pandas_udf("binary")
-    def shingled(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingle_set(t, words).tobytes())
-
-    full = docs.select(F.col("doc_id").alias("id"), F.col(text).alias("text")).join(placed, "id").select(
-        "id", "family", "block", "blocks", shingled("text").alias("shingles"))
-    full = full.join(sets.select("id", "signature"), "id")
+    full = full_sets(docs, families, words, text).join(placed, "id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = full.select("*", other.alias("other")).select(
         "family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id",
@@ -163,12 +179,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, text: st
     """
     signed = staged(docs.select("doc_id", text).mapInPandas(
         _signatures(text, words, band_rows(percent / 100)),
-        "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, signature binary"), "signatures")
+        "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>"), "signatures")
     usable = signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
     same = usable.groupBy("set_id").agg(F.min("doc_id").alias("id"))
     members = staged(usable.select("doc_id", "set_id").join(same, "set_id").select("doc_id", "id"), "members")
     sets = usable.join(members.where("doc_id = id").select("doc_id"), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), "bands", "signature")
+        F.col("doc_id").alias("id"), "bands")
     groups = connected_components(similar_links(docs, sets, percent, words, text))
     component = members.join(groups, "id", "left").select(
         "doc_id", F.coalesce("component", "id").alias("component_id")).distinct()
