@@ -29,6 +29,18 @@ from fieldatlas.functions.contract import (
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def parse_single(text: str) -> Column:
+    """Column ``text`` as a VARIANT if it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value, so the text is read as the first of two items of
+    an array; anything after the value changes the items.
+    """
+    end = "#end"
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{end}"]')))
+    alone = (F.try_variant_get(items, "$[1]", "string") == end) & F.variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(items, "$[0]", "variant"))
+
+
 def struct_of_variants(names) -> str:
     """DDL of a struct whose fields are VARIANTs, for one-pass attribute reads."""
     return "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"

@@ -28,10 +28,14 @@ def approx_distinct_field_names(fields: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def approx_seen_in_counts(fields: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_seen_in_counts(fields: DataFrame) -> DataFrame:
+    """Reach per name from sketches that count small groups exactly and large ones within 5 %."""
+    def estimate(values):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(values)).cast("double")
+
     return fields.groupBy("field_name").agg(
-        F.approx_count_distinct("model_name", rsd).cast("double").alias("model_count_estimate"),
-        F.approx_count_distinct(explore_key(), rsd).cast("double").alias("explore_count_estimate"),
+        estimate(F.col("model_name")).alias("model_count_estimate"),
+        estimate(explore_key()).alias("explore_count_estimate"),
         F.sum("times_used").cast("bigint").alias("total_times_used"),
     )
 

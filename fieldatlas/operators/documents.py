@@ -105,7 +105,7 @@ def check_documents(responses: DataFrame, lenient: bool = False, field_project:
 
 def _build_checks(lenient: bool, field_project: bool) -> list[list[Column]]:
     attrs = element_attributes(field_project)
-    stages: list[list[Column]] = [[F.try_parse_json("body").alias("_doc")]]
+    stages: list[list[Column]] = [[V.parse_single("body").alias("_doc")]]
     stages.append(
         [F.try_variant_get("_doc", "$", HEADER_TYPE).alias("_head")]
         + [F.try_variant_get(F.col("_doc"), f"$.fields.{a}", ELEMENTS_TYPE).alias(f"_arr_{a}") for a in FIELD_ARRAYS]
@@ -220,7 +220,7 @@ def explore_headers(checked: DataFrame) -> DataFrame:
         F.coalesce(F.try_variant_get(h["hidden"], "$", "boolean"), F.lit(False)).alias("hidden"),
         text("connection_name").alias("connection_name"),
         text("view_name").alias("view_name"),
-        *[F.coalesce(F.size(F.col(f"_arr_{a}")), F.lit(0)).cast("int").alias(f"{a[:-1]}_count") for a in FIELD_ARRAYS],
-        F.coalesce(F.size(F.try_variant_get(h["joins"], "$", "array<variant>")), F.lit(0)).cast("int").alias(
+        *[F.coalesce(F.array_size(F.col(f"_arr_{a}")), F.lit(0)).cast("int").alias(f"{a[:-1]}_count") for a in FIELD_ARRAYS],
+        F.coalesce(F.array_size(F.try_variant_get(h["joins"], "$", "array<variant>")), F.lit(0)).cast("int").alias(
             "join_count"),
     )

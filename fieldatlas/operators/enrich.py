@@ -4,8 +4,8 @@ Seen-in groups by ``field_name`` alone, across projects.  The summary is a
 grouped aggregation with map-side partial aggregation, so a name shared by a
 large share of all rows never sends those rows to one task: only partial sets
 and sums are shuffled.  Enrichment joins the summary back on ``field_name``;
-that join is a plain equi-join, which adaptive execution can split when one
-name is hot, or turn into a broadcast when the summary is small.  A window
+with a summary written before, adaptive execution can split that join when one
+name is hot, or turn it into a broadcast when the summary is small.  A window
 over ``field_name`` would put every row of a hot name into one task.
 """
 
@@ -51,9 +51,13 @@ def seen_in_counts_summary(fields: DataFrame) -> DataFrame:
     )
 
 
-def enrich_seen_in(fields: DataFrame) -> DataFrame:
-    """Stamp the five seen-in values on every row; the row count is unchanged."""
-    summary = seen_in_summary(fields)
+def enrich_seen_in(fields: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Stamp the five seen-in values on every row; the row count is unchanged.
+
+    Pass a ``summary`` that has been written: then both sides of the join are plain scans, and
+    adaptive execution can split a hot name.
+    """
+    summary = seen_in_summary(fields) if summary is None else summary
     base = fields.drop(*SEEN_IN_COLUMNS)
     return base.join(summary, "field_name", "inner").select(*INVENTORY_COLUMNS)
 

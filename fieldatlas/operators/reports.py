@@ -241,7 +241,7 @@ def instance_totals(listing: DataFrame) -> DataFrame:
     """All models, empty ones included, and all listed explores."""
     return listing.agg(
         F.count("*").cast("bigint").alias("model_count"),
-        F.coalesce(F.sum(F.coalesce(F.size("explores"), F.lit(0))), F.lit(0)).cast("bigint").alias("explore_count"),
+        F.coalesce(F.sum(F.coalesce(F.array_size("explores"), F.lit(0))), F.lit(0)).cast("bigint").alias("explore_count"),
     )
 
 

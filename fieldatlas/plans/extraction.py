@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from fieldatlas.functions.contract import INVENTORY_COLUMNS, INVENTORY_SCHEMA, REJECTS_SCHEMA
 from fieldatlas.operators.documents import check_documents
-from fieldatlas.operators.enrich import enrich_seen_in
+from fieldatlas.operators.enrich import enrich_seen_in, seen_in_summary
 from fieldatlas.operators.flatten import field_rows, field_values, now_iso
 from fieldatlas.session import scratch_dir
 from fieldatlas.sinks.inventory import check_format, read_inventory, write_inventory
@@ -130,7 +130,12 @@ def extract_inventory(
     rejects.write.mode("overwrite").parquet(rejects_target)
 
     fields = staged.where(F.col("_part") == "field").select(*INVENTORY_COLUMNS)
-    written = write_inventory(enrich_seen_in(fields), sink, target, partition_by_model=partition_by_model)
+    summary_path = scratch_dir(spark, "seen-in")
+    summary = seen_in_summary(fields)
+    summary.write.parquet(summary_path)
+    enriched = enrich_seen_in(fields, spark.read.schema(summary.schema).parquet(summary_path))
+    written = write_inventory(enriched, sink, target, partition_by_model=partition_by_model,
+                              has_rows=not fields.isEmpty())
     inventory = read_inventory(spark, sink, target) if written or sink not in ("parquet", "table") else (
         spark.createDataFrame([], INVENTORY_SCHEMA)
     )

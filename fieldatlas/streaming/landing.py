@@ -71,14 +71,18 @@ def _listed(stream: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, root: str) -> int | None:
-    """The largest ``v=<n>`` folder under ``root``: the output of the newest completed micro-batch."""
+    """The largest ``v=<n>`` folder under ``root``: the output of the newest completed micro-batch.
+
+    A folder counts once its writer has left the success marker.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
     versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
-                if st.isDirectory() and st.getPath().getName().startswith("v=")]
+                if st.isDirectory() and st.getPath().getName().startswith("v=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
     return max(versions) if versions else None
 
 

@@ -197,3 +197,26 @@ def seen_in(rows):
             "seen_models": sorted(m), "seen_explores": sorted(e)}
         for n, (m, e, u) in by_name.items()
     }
+
+
+def changed_fields(listing, responses):
+    """The row-at-a-time answer: per pair, compare the two newest valid documents."""
+    pairs = {(m["name"], e["name"]) for m in listing for e in (m["explores"] or [])}
+    versions = {}
+    for r in {r["response_id"]: r for r in responses}.values():
+        key = (r["model_name"], r["explore_name"])
+        reason, d, elements = verdict(r)
+        if key in pairs and reason is None:
+            names = {e.get("name") for e in elements if e.get("name") is not None}
+            versions.setdefault(key, []).append(((r["fetched_at"], r["response_id"]), names))
+    out = set()
+    for key, vs in versions.items():
+        if len(vs) < 2:
+            continue
+        vs.sort(key=lambda v: v[0])
+        (p_key, before), (l_key, after) = vs[-2], vs[-1]
+        for n in after - before:
+            out.add((*key, n, "added", p_key[1], l_key[1]))
+        for n in before - after:
+            out.add((*key, n, "removed", p_key[1], l_key[1]))
+    return out

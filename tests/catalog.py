@@ -4,7 +4,7 @@ Three models in two projects; ``retail`` lists three explores (one of which
 fails with 404), ``finance`` one, ``sandbox`` none.
 """
 
-from conftest import listing_rows, response_rows
+from builders import listing_rows, response_rows
 
 LISTING = listing_rows([
     ("retail", "shop", ["orders", "people", "broken"]),

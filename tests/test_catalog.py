@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from catalog import LISTING, RESPONSES
-from conftest import frames
+from builders import frames
 
 from fieldatlas.operators import documents, enrich, reports, verify
 from fieldatlas.plans.extraction import ExtractionOptions, checked_latest, extract_inventory, unenriched_rows

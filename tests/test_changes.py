@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 import brute
-from conftest import T0, frames, listing_rows, response_rows
+from builders import T0, frames, listing_rows, response_rows
 from test_edge_cases import FIELD, doc
 
 from fieldatlas.operators.changes import field_changes, field_versions
@@ -16,29 +16,6 @@ def _f(name):
     return dict(FIELD, name=name)
 
 
-def _expected(listing, responses):
-    """The row-at-a-time answer: per pair, compare the two newest valid documents."""
-    pairs = {(m["name"], e["name"]) for m in listing for e in (m["explores"] or [])}
-    versions = {}
-    for r in {r["response_id"]: r for r in responses}.values():
-        key = (r["model_name"], r["explore_name"])
-        reason, d, elements = brute.verdict(r)
-        if key in pairs and reason is None:
-            names = {e.get("name") for e in elements if e.get("name") is not None}
-            versions.setdefault(key, []).append(((r["fetched_at"], r["response_id"]), names))
-    out = set()
-    for key, vs in versions.items():
-        if len(vs) < 2:
-            continue
-        vs.sort(key=lambda v: v[0])
-        (p_key, before), (l_key, after) = vs[-2], vs[-1]
-        for n in after - before:
-            out.add((*key, n, "added", p_key[1], l_key[1]))
-        for n in before - after:
-            out.add((*key, n, "removed", p_key[1], l_key[1]))
-    return out
-
-
 def test_changes_match_the_model(spark, scratch):
     listing = listing_rows([("m", "p", ["a", "b", "c", "d"]), ("n", "p", ["a"])])
     answers = [
@@ -65,7 +42,7 @@ def test_changes_match_the_model(spark, scratch):
     versions = field_versions(rsp, work_list(lst))
     got = {(r["model_name"], r["explore_name"], r["field_name"], r["change"], r["previous_response_id"],
             r["latest_response_id"]) for r in field_changes(versions).collect()}
-    want = _expected(listing, responses)
+    want = brute.changed_fields(listing, responses)
     assert got == want
     assert ("m", "a", "v.x", "removed", 0, 3) in got and ("m", "a", "v.z", "added", 0, 3) in got
     assert ("m", "d", "v.x", "removed", 7, 8) in got

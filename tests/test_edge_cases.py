@@ -7,7 +7,7 @@ import json
 
 import brute
 import pytest
-from conftest import frames, listing_rows, response_rows
+from builders import frames, listing_rows, response_rows
 
 from fieldatlas.operators import documents
 from fieldatlas.plans.extraction import ExtractionOptions, checked_latest, unenriched_rows
@@ -38,6 +38,10 @@ CASES = [
     ("not_found", 404, '{"message": "Not found"}'),
     ("truncated", 200, '{"name": "e", "fields": {"dimensions": [{"name": '),
     ("not_an_object", 200, "[1, 2]"),
+    ("text_after", 200, json.dumps(doc({"dimensions": [FIELD]})) + " garbage"),
+    ("two_documents", 200, json.dumps(doc({"dimensions": [FIELD]})) * 2),
+    ("end_of_array_inside", 200, '{"name": "e"}], [1'),
+    ("white_space_around", 200, "\n " + json.dumps(doc({"dimensions": [FIELD]})) + " \n"),
     ("model_differs", 200, doc({"dimensions": [FIELD]}, model_name="other")),
     ("field_project", 200, doc({"dimensions": [dict(FIELD, project_name="q"), dict(FIELD, name="v.n",
                                                                                      project_name=None)]})),
@@ -101,6 +105,8 @@ def test_stated_outcomes(case_tables):
     assert reason["dimensions_null"] == "invalid"
     assert reason["server_error"] == "status" and reason["timeout"] == "status" and reason["not_found"] == "status"
     assert reason["truncated"] == "malformed" and reason["not_an_object"] == "malformed"
+    assert reason["text_after"] == reason["two_documents"] == reason["end_of_array_inside"] == "malformed"
+    assert reason["white_space_around"] is None
     assert reason["string_booleans"] is None
     assert reason["number_as_string_attr"] == "invalid"
     assert reason["header_null_label"] == "invalid"

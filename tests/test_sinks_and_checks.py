@@ -7,8 +7,8 @@ import glob
 import os
 
 import pytest
+from builders import frames
 from catalog import LISTING, RESPONSES
-from conftest import frames
 
 from fieldatlas.functions.contract import INVENTORY_COLUMNS, INVENTORY_SCHEMA, LEGACY_FIELDS_SCHEMA, STORED_FIELDS_SCHEMA
 from fieldatlas.operators import audit, enrich, verify
@@ -33,7 +33,10 @@ def inventory(spark):
             ("array('x,y', '', ' z\"') as tags" if c == "tags" else c)))
           for c in INVENTORY_COLUMNS]
     )
-    return rows.unionByName(tricky)
+    markers = rows.limit(1).selectExpr(
+        *[f"r'\\N' as {c}" if c == "sql" else f"r'\\\\N' as {c}" if c == "description" else
+          f"'' as {c}" if c == "model_name" else c for c in INVENTORY_COLUMNS])
+    return rows.unionByName(tricky).unionByName(markers)
 
 
 @pytest.mark.parametrize("fmt", ["jsonl", "csv", "parquet", "table"])
@@ -49,7 +52,7 @@ def test_round_trip(spark, inventory, scratch, fmt):
 
 def test_parquet_split_by_model(spark, inventory, scratch):
     write_inventory(inventory, "parquet", f"{scratch}/split", partition_by_model=True)
-    assert glob.glob(f"{scratch}/split/model_name=*")
+    assert glob.glob(f"{scratch}/split/model_folder=*")
     back = read_inventory(spark, "parquet", f"{scratch}/split")
     assert collections.Counter(map(_norm, back.collect())) == collections.Counter(map(_norm, inventory.collect()))
 

@@ -14,7 +14,7 @@ from datetime import timedelta
 
 import brute
 import pytest
-from conftest import T0, listing_rows, response_rows
+from builders import T0, listing_rows, response_rows
 from test_edge_cases import CASES, FIELD, doc
 
 from fieldatlas.functions.contract import MODEL_LISTING_SCHEMA, RESPONSES_SCHEMA

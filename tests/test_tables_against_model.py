@@ -275,14 +275,12 @@ def test_streamed_field_rows_and_quarantine(spark, data_dir, folder_rows, name,
 
 @pytest.mark.parametrize("name", FOLDERS)
 def test_explore_field_changes(spark, data_dir, folder_rows, name):
-    from test_changes import _expected
-
     from fieldatlas.plans import jobs
 
     listing, responses = folder_rows[name]
     got = {(r.model_name, r.explore_name, r.field_name, r.change, r.previous_response_id, r.latest_response_id)
            for r in jobs.explore_field_changes(spark, os.path.join(data_dir, name)).collect()}
-    assert got == _expected(listing, responses)
+    assert got == brute.changed_fields(listing, responses)
 
 
 @pytest.mark.parametrize("name", FOLDERS)
