@@ -112,7 +112,7 @@ def log_chances(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     rest = None  # chances after an escape from a context, by that context
     for order in range(3):
         rest = _after_escape(levels[order], levels[order + 1], rest)
-    out = np.empty_like(levels[3])
+    out = levels[3]
     for at in range(0, len(out), SYMBOLS**2):
         part = slice(at, at + SYMBOLS**2)
         out[part] = np.log10(_blended(levels[3][part], rest[part]))

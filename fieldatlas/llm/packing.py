@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.llm.tables import read_table, staged
-from fieldatlas.llm.tokens import TokenIds, tokenizer_path
+from fieldatlas.llm.tokens import shared_token_ids, tokenizer_path
 
 SEQUENCE = 2048
 PARTITION_PIECES = 20_000
@@ -82,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity
     The first piece may be shorter.  Null texts have only the end id.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TokenIds(tokenizer_file)
+        encoder = shared_token_ids(tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows, out = batch.iloc[at : at + 256], []
@@ -134,8 +134,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE, partition_pieces: i
         kept = (packed if last else packed.where("final")).drop("final")
         done = kept if done is None else done.unionByName(kept)
         todo = packed.where("NOT final").drop("sequence_id", "offset", "final")
-        if last or parts == 1 or todo.isEmpty():
-            return done if last else done.unionByName(packed.where("NOT final").drop("final"))
+        if not last and (parts == 1 or todo.isEmpty()):
+            return done.unionByName(packed.where("NOT final").drop("final"))
     return done
 
 

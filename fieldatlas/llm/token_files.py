@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fieldatlas.llm.tables import read_table, staged
-from fieldatlas.llm.tokens import TokenIds, tokenizer_path
+from fieldatlas.llm.tokens import shared_token_ids, tokenizer_path
 from fieldatlas.session import scratch_dir
 
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
@@ -95,7 +95,7 @@ def decode(words: np.ndarray) -> np.ndarray:
 
 def _blocks(path: str, end_id: int, text: str, block_ids: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, held, size, number, part = TokenIds(path), [], 0, 0, 0
+        encoder, held, size, number, part = shared_token_ids(path), [], 0, 0, 0
 
         def block():
             coded = [encode(ids) for _, ids in held]

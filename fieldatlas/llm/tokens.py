@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -64,3 +65,9 @@ class TokenIds:
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
         encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(words, encoded, strict=True)}
+
+
+@lru_cache(maxsize=1)
+def shared_token_ids(path: str) -> TokenIds:
+    """One encoder, with its cache, for all tasks that a Python worker runs."""
+    return TokenIds(path)

@@ -188,6 +188,8 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = 3) -> tuple[WordIn
     in further rounds, that which the network itself finds most toxic.
     """
     network, cut = RecurrentAttention(), []
+    order = np.argsort(labels, kind="stable")  # so that both halves have either label
+    texts, labels = [texts[i] for i in order], labels[order]
     for half in (0, 1) if len(texts) > 1 else ():
         inputs = WordInputs(texts[1 - half :: 2], labels[1 - half :: 2])
         cut.append(windows(inputs(texts[half::2])))
