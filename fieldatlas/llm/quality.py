@@ -106,14 +106,19 @@ class PassageAttention:
         draw, adam = np.random.default_rng(seed), Adam(self.parameters, rate)
         share = np.clip(labels.mean(), 0.01, 0.99)
         self.parameters["score0"][:] = np.log(share / (1 - share))
-        x, first = passages(texts)
+        parts = [(features.astype(np.float16), starts) for features, starts in
+                 (passages(texts[i : i + 256]) for i in range(0, len(texts), 256))]
+        x = np.concatenate([features for features, _ in parts])
+        before = np.cumsum([0, *(len(features) for features, _ in parts)])
+        first = np.concatenate([starts + n for (_, starts), n in zip(parts, before[:-1], strict=True)])
+        del parts
         ends = np.append(first[1:], len(x))
         for step in range(steps):
             adam.rate = rate * (1 - step / steps)
             chosen = draw.integers(0, len(texts), batch)
             rows = [np.arange(first[i], ends[i]) for i in chosen]
             sizes = np.array([len(r) for r in rows])
-            adam.step(self._gradients(x[np.concatenate(rows)], np.cumsum(sizes) - sizes, labels[chosen]))
+            adam.step(self._gradients(x[np.concatenate(rows)].astype(np.float32), np.cumsum(sizes) - sizes, labels[chosen]))
         return self
 
 
@@ -129,7 +134,7 @@ def score_quality(docs: DataFrame, model: PassageAttention, text: str = "text",
     return docs.withColumn(score, scored(F.col(text)))
 
 
-def trained_on(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> PassageAttention:
+def trained_on(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> PassageAttention:
     """A model of ``labels.quality`` from at most ``max_rows`` labelled documents."""
     return PassageAttention().fit(*labelled_sample(docs, labels, "quality", max_rows))
 
