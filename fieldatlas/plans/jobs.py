@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldatlas.functions.contract import GRAIN
 from fieldatlas.operators import approx, audit, changes, documents, enrich, reports, runs, specs, verify
 from fieldatlas.operators.flatten import field_rows
 from fieldatlas.plans.extraction import ExtractionOptions, checked_latest, extract_inventory
@@ -24,6 +25,8 @@ from fieldatlas.sources import listing as listing_source
 from fieldatlas.sources.responses import latest_responses as pick_latest
 from fieldatlas.streaming import landing
 
+# What the reach of a name is counted from.
+REACH = ("model_name", "explore_name", "field_name", "times_used")
 # Scope parameters of the scoped extraction jobs.
 EXPLORE_SCOPE = "order_items"
 MODEL_SCOPE = "retail_00000"
@@ -51,10 +54,10 @@ def _fields(spark, d, **kw) -> DataFrame:
     return field_rows(checked, opts.extracted_at, field_project=opts.field_project)
 
 
-def _staged_fields(spark, d) -> DataFrame:
-    """Field rows written once to the checkpoint folder, for jobs that read them more than once."""
+def _staged_fields(spark, d, *columns: str) -> DataFrame:
+    """``columns`` of the field rows, written once to the checkpoint folder for jobs that read them more than once."""
     path = scratch_dir(spark, "field-rows")
-    _fields(spark, d).write.parquet(path)
+    _fields(spark, d).select(*columns).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -231,7 +234,7 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
     listing = _listing(spark, d)
     pairs = listing_source.work_list(listing)
     checked = _checked(spark, d)
-    fields = _staged_fields(spark, d)
+    fields = _staged_fields(spark, d, *GRAIN)
     zero = F.lit(0).cast("bigint")
     counts = fields.agg(
         F.count("*").cast("bigint").alias("field_rows"),
@@ -265,27 +268,27 @@ def seen_in_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def seen_in_counts(spark: SparkSession, d: str) -> DataFrame:
-    return enrich.seen_in_counts(_staged_fields(spark, d))
+    return enrich.seen_in_counts(_staged_fields(spark, d, "project_name", *REACH))
 
 
 def visibility_by_model(spark: SparkSession, d: str) -> DataFrame:
-    return reports.visibility_by_model(enrich.seen_in_summary(_staged_fields(spark, d)))
+    return reports.visibility_by_model(enrich.seen_in_counts_summary(_staged_fields(spark, d, *REACH)))
 
 
 def visibility_by_explore(spark: SparkSession, d: str) -> DataFrame:
-    return reports.visibility_by_explore(enrich.seen_in_summary(_staged_fields(spark, d)))
+    return reports.visibility_by_explore(enrich.seen_in_counts_summary(_staged_fields(spark, d, *REACH)))
 
 
 def dead_fields(spark: SparkSession, d: str) -> DataFrame:
-    return reports.dead_fields(enrich.seen_in_summary(_fields(spark, d)))
+    return reports.dead_fields(enrich.seen_in_counts_summary(_fields(spark, d)))
 
 
 def top_fields(spark: SparkSession, d: str) -> DataFrame:
-    return reports.top_fields(enrich.seen_in_summary(_fields(spark, d)), 20)
+    return reports.top_fields(enrich.seen_in_counts_summary(_fields(spark, d)), 20)
 
 
 def most_visible_fields(spark: SparkSession, d: str) -> DataFrame:
-    return reports.most_visible_fields(enrich.seen_in_summary(_fields(spark, d)), 20)
+    return reports.most_visible_fields(enrich.seen_in_counts_summary(_fields(spark, d)), 20)
 
 
 # Extraction --------------------------------------------------------------------
@@ -338,11 +341,12 @@ def load_inventory_table(spark: SparkSession, d: str) -> DataFrame:
 
 
 def verify_inventory(spark: SparkSession, d: str) -> DataFrame:
-    return verify.verify_inventory(read_table(spark, d, "stored_fields"), _staged_fields(spark, d))
+    fresh = _staged_fields(spark, d, *GRAIN, *verify.COMPARED_COLUMNS)
+    return verify.verify_inventory(read_table(spark, d, "stored_fields"), fresh)
 
 
 def verify_explore_verdicts(spark: SparkSession, d: str) -> DataFrame:
-    fresh = _staged_fields(spark, d)
+    fresh = _staged_fields(spark, d, *GRAIN, *verify.COMPARED_COLUMNS)
     diff = verify.verify_inventory(read_table(spark, d, "stored_fields"), fresh)
     return verify.verify_explore_verdicts(diff, fresh)
 
