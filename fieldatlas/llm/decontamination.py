@@ -3,8 +3,9 @@
 Texts become templates: a number, a unit after a number, and a name (a capitalised word
 inside a sentence) are replaced by placeholders of their type.  Windows of eight template
 tokens are joined by hash.  Where a document follows a passage word for word, the values in
-the slots are compared: each value of the passage must stand for one value in the document,
-and the other way round.  What passes is a copy, or the same question with other parameters.
+the slots are compared.  Windows with the same values always count.  Changed values must be
+changed alike: a window doesn't count if one of its values becomes different ones in that
+stretch.  What is left is a copy, or the same question with other parameters.
 
 Windows in which fewer than half of the tokens are ordinary words keep their values, so that
 tables of numbers don't match each other.  A passage of fewer than eight tokens is one window.
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.llm.hash_filters import hash_filter, passes
@@ -116,6 +117,21 @@ def template_windows(texts: DataFrame, id_column: str, text: str = "text", wante
     return chosen.where("id IS NOT NULL AND text IS NOT NULL").mapInPandas(run, WINDOWS)
 
 
+def _changed_alike(found: Column, changes: Column) -> Column:
+    """The places of the windows in ``found`` none of whose values has two different ones in ``changes``."""
+    def add(acc, change):
+        again = F.when(change["slots"] == acc["last"], F.array(change["slots"])).otherwise(none)
+        return F.struct(change["slots"].alias("last"), F.concat(acc["split"], again).alias("split"))
+
+    none = F.array().cast("array<string>")
+    start = F.struct(F.lit(None).cast("string").alias("last"), none.alias("split"))
+    split = F.aggregate(F.array_sort(changes), start, add, lambda acc: acc["split"])
+    # Inside transform, the values are looked for once and not for every window.
+    return F.get(F.transform(F.array(split), lambda values: F.transform(
+        F.filter(found, lambda w: ~F.exists(w["changes"], lambda c: F.array_contains(values, c["slots"]))),
+        lambda w: w["place"])), 0)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.4, doc_id: str = "doc_id",
                item_id: str = "item_id") -> DataFrame:
     """One row for each document and benchmark passage found in it.
@@ -129,18 +145,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.4, do
         hash_filter(items.select(F.col("window").alias("hash"))))
     found = template_windows(docs, doc_id, wanted=wanted).select(
         F.col("id").alias(doc_id), "window", F.col("place").alias("at"), F.col("slots").alias("values"))
+    changes = F.filter(F.arrays_zip("slots", "values"), lambda s: s["slots"] != s["values"])
     pairs = found.join(items.withColumnRenamed("id", item_id), "window").where("size(slots) = size(values)")
     # Windows of one verbatim stretch have the same distance between their places.
-    stretch = pairs.groupBy(doc_id, item_id, (F.col("at") - F.col("place")).alias("shift")).agg(
-        F.collect_set("place").alias("places"), F.max("windows").alias("windows"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("slots"))
-    consistent = stretch.where(
-        (F.size(F.array_distinct(F.transform("slots", lambda s: s["slots"]))) == F.size("slots"))
-        & (F.size(F.array_distinct(F.transform("slots", lambda s: s["values"]))) == F.size("slots")))
-    same = F.forall("slots", lambda s: s["slots"] == s["values"])
-    shares = consistent.groupBy(doc_id, item_id).agg(
-        (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("windows")).alias("share"),
-        F.min(same).alias("same_values"))
+    stretch = pairs.withColumn("changes", changes).groupBy(
+        doc_id, item_id, (F.col("at") - F.col("place")).alias("shift")).agg(
+        F.collect_list(F.struct("place", "changes")).alias("found"), F.max("windows").alias("windows"),
+        F.array_distinct(F.flatten(F.collect_list("changes"))).alias("changes"))
+    places = stretch.select(
+        doc_id, item_id, "windows", F.transform("found", lambda w: w["place"]).alias("all"),
+        F.transform(F.filter("found", lambda w: F.size(w["changes"]) == 0), lambda w: w["place"]).alias("same"),
+        _changed_alike(F.col("found"), F.col("changes")).alias("counted"))
+    every, same, counted = (F.flatten(F.collect_list(c)) for c in ("all", "same", "counted"))
+    shares = places.groupBy(doc_id, item_id).agg(
+        (F.size(F.array_distinct(counted)) / F.max("windows")).alias("share"),
+        (F.size(F.array_except(every, same)) == 0).alias("same_values"))
     return shares.where(F.col("share") >= min_share)
 
 

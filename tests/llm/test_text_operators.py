@@ -197,6 +197,21 @@ def test_reworded_questions_are_found(spark):
     assert got == {(1, 7, True), (2, 7, False)}
 
 
+def test_a_conflict_costs_only_its_own_windows(spark):
+    years = "In {} the old harbour company sold nine ships and from May to the end of {} it bought three new boats for the river"
+    near = "Between March {} and August {} the old harbour company sold nine ships to the people who live along the river"
+    farm = "A farmer keeps {} cows and {} goats on the hill and wants to know how many animals there are in all"
+    long = "He paid {} coins and later {} coins for " + " ".join(WORDS)
+    forms = [(years, (2020, 2020), (2020, 2021)), (near, (2020, 2020), (2020, 2021)), (farm, (12, 15), (7, 7)),
+             (long, (12, 12), (30, 31)), (farm, (3, 4), (3, 4))]
+    docs = spark.createDataFrame([(i, f.format(*new)) for i, (f, _, new) in enumerate(forms)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, f.format(*old)) for i, (f, old, _) in enumerate(forms)], "item_id int, text string")
+    got = {r.doc_id: (r.share, r.same_values) for r in decontamination.find_leaks(docs, benchmark).collect()
+           if r.doc_id == r.item_id}
+    windows = len(long.split()) - 7
+    assert got == {0: (1, False), 1: (1, False), 2: (1, False), 3: ((windows - 7) / windows, False), 4: (1, True)}
+
+
 def test_classifiers_on_held_out_texts(docs):
     draw = random.Random(2)
     good = [sentence(draw, draw.randrange(5, 200)) for _ in range(400)]
