@@ -2,9 +2,9 @@
 
 Three patterns find assignments (``token = ...``), access keys and long hex runs.
 Beyond them, two first-order Markov models over characters, one of random strings
-and one of ordinary identifiers, score every other long string; the string counts as
-a secret when the log-likelihood ratio of the models is high.  Everything runs as
-Spark SQL expressions.
+and one of ordinary identifiers, score every other long string; a stretch of it counts
+as a secret when the log-likelihood ratio of the models is high there, whatever words are
+joined to it.  Everything runs as Spark SQL expressions.
 
 A span is ``struct<start, kind, end, value_start>``: code points, end exclusive, kind
 as an index into ``KINDS``.  ``value_start`` is where the secret itself begins, after
@@ -24,13 +24,16 @@ ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
           r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+SHORTEST_RUN = 16
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST_RUN},}}"
 IDENTIFIER = r"[A-Za-z_]{8,}"
 KINDS = ("assign", "access", "hex", "random")
 
 SPANS = "array<struct<start:bigint,kind:int,end:bigint,value_start:bigint>>"
 # Characters a model tells apart: ASCII by code, everything else as code 0.
 SYMBOLS = 128
+RANDOM_CHARACTERS = 64
+SEPARATORS, SEPARATED = "+/_=-", -1.5
 
 
 def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
@@ -89,38 +92,98 @@ def character_log_ratios(samples: DataFrame) -> list[float]:
     """log P(next | character) under random strings minus that under identifiers, for each pair.
 
     ``samples`` has ``sample`` and ``secret``.  Counts get one added, so a model without
-    samples is uniform.  The result has SYMBOLS * SYMBOLS entries whatever the input.
+    samples is uniform.  Half of the random strings' chances is spread over all characters of
+    such strings, because samples can be few or all of one kind.  Identifiers also count in
+    capitals and in camel case, and pairs they don't have are as likely as the second character
+    is common.  Separators join words and secrets alike and cost a little, so that a stretch
+    doesn't begin in the word before.  The result has SYMBOLS * SYMBOLS entries whatever the
+    input.
     """
-    codes = samples.where(F.length("sample") > 1).select("secret", _codes(F.col("sample")).alias("codes"))
+    forms = F.when(F.col("secret"), F.array("sample")).otherwise(
+        F.array(F.concat("sample", F.initcap("sample")), F.upper("sample")))
+    codes = samples.where(F.length("sample") > 1).select("secret", F.explode(forms).alias("sample")).select(
+        "secret", _codes(F.col("sample")).alias("codes"))
     pairs = codes.select("secret", F.explode(F.transform(
         F.sequence(F.lit(1), F.size("codes") - 1),
         lambda i: F.element_at("codes", i) * SYMBOLS + F.element_at("codes", i + 1))).alias("pair"))
     counts = {(r["secret"], r["pair"]): r["count"] for r in pairs.groupBy("secret", "pair").count().collect()}
 
-    def log_chances(secret: bool) -> list[float]:
-        out = []
-        for first in range(SYMBOLS):
-            row = [counts.get((secret, first * SYMBOLS + second), 0) + 1 for second in range(SYMBOLS)]
-            out += [math.log(n / sum(row)) for n in row]
-        return out
+    letters = [sum(counts.get((False, first * SYMBOLS + second), 0) for first in range(SYMBOLS)) + 1
+               for second in range(SYMBOLS)]
+    usual = [n / sum(letters) for n in letters]
 
-    return [a - b for a, b in zip(log_chances(True), log_chances(False), strict=True)]
+    def chances(secret: bool, first: int) -> list[float]:
+        row = [counts.get((secret, first * SYMBOLS + second), 0) + 1 + (0 if secret else SYMBOLS * usual[second])
+               for second in range(SYMBOLS)]
+        return [n / sum(row) for n in row]
+
+    out = []
+    for first in range(SYMBOLS):
+        random, ordinary = chances(True, first), chances(False, first)
+        for second in range(SYMBOLS):
+            pair = chr(first) + chr(second)
+            out.append(math.log((random[second] + 1 / RANDOM_CHARACTERS) / 2 / ordinary[second]) if pair.isalnum()
+                       else SEPARATED if set(pair) & set(SEPARATORS) else 0.0)
+    return out
+
+
+def _stretches(scores: Column, floor: Column) -> Column:
+    """``struct<start, end>`` of the stretches whose scores add up to ``floor`` or more.
+
+    ``scores`` holds one score for each pair of neighbouring characters.  A stretch ends where
+    its sum is highest, and the next one begins once the sum has fallen to 0 or by ``floor``.
+    """
+    def with_best(acc, best, end):
+        return F.when(best >= floor, F.concat(acc["found"], F.array(F.struct(
+            acc["start"].alias("start"), end.alias("end"))))).otherwise(acc["found"])
+
+    def add(acc, score):
+        total, at = acc["total"] + score, acc["at"] + 1
+        best = F.greatest(total, acc["best"])
+        end = F.when(total > acc["best"], at + 1).otherwise(acc["end"])
+        over = (total <= 0) | (total <= best - floor)
+        return F.struct(
+            at.alias("at"), F.when(over, 0.0).otherwise(total).alias("total"),
+            F.when(over, at).otherwise(acc["start"]).alias("start"), F.when(over, 0.0).otherwise(best).alias("best"),
+            end.alias("end"), F.when(over, with_best(acc, best, end)).otherwise(acc["found"]).alias("found"))
+
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("total"), F.lit(0).alias("start"), F.lit(0.0).alias("best"),
+                     F.lit(0).alias("end"), none.alias("found"))
+    return F.aggregate(scores, start, add, lambda acc: with_best(acc, acc["best"], acc["end"]))
 
 
 def random_spans(text: Column, log_ratios: list[float], min_score: float) -> Column:
-    """Spans of long strings that the model of random strings explains better by ``min_score`` or more."""
-    table = F.split(F.lit(",".join(f"{x:.4f}" for x in log_ratios)), ",").cast("array<float>")
+    """Spans of stretches that the model of random strings explains better by ``min_score`` or more.
 
-    def score(span):
-        codes = _codes(_span_text(text, span))
+    Stretches are looked for in long strings and widened to whole parts between separators.
+    Long strings have more stretches that score high by chance; the score asked for grows with
+    the logarithm of their length.
+    """
+    table = F.split(F.lit(",".join(f"{x:.4f}" for x in log_ratios)), ",").cast("array<double>")
+
+    def scores(run):
+        codes = _codes(run)
         pairs = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, 2, F.size(codes)).alias("b"))
-        return F.aggregate(F.filter(pairs, lambda p: p["b"].isNotNull()), F.lit(0.0),
-                           lambda total, p: total + F.get(table, p["a"] * SYMBOLS + p["b"]))
+        return F.transform(F.filter(pairs, lambda p: p["b"].isNotNull()),
+                           lambda p: F.get(table, p["a"] * SYMBOLS + p["b"]))
+
+    def widened(span, run, stretch):
+        before = F.regexp_extract(F.substring(run, F.lit(1), stretch["start"]), "[A-Za-z0-9]*$", 0)
+        after = F.regexp_extract(F.substring(run, stretch["end"] + 1, F.length(run)), "^[A-Za-z0-9]*(=+$)?", 0)
+        start = span["start"] + stretch["start"] - F.length(before)
+        return F.struct(start.alias("start"), F.lit(KINDS.index("random")).alias("kind"),
+                        (span["start"] + stretch["end"] + F.length(after)).alias("end"), start.alias("value_start"))
+
+    def secrets_in(span):
+        run = _span_text(text, span)
+        floor = min_score + F.log(F.length(run) / SHORTEST_RUN)
+        return F.transform(_stretches(scores(run), floor), lambda stretch: widened(span, run, stretch))
 
-    return F.filter(_spans(text, CANDIDATE, "random"), lambda span: score(span) >= min_score)
+    return F.array_distinct(F.flatten(F.transform(_spans(text, CANDIDATE, "random"), secrets_in)))
 
 
-def find_secrets(docs: DataFrame, log_ratios: list[float], text: str = "text", min_score: float = 15.0) -> DataFrame:
+def find_secrets(docs: DataFrame, log_ratios: list[float], text: str = "text", min_score: float = 10.0) -> DataFrame:
     """``docs`` with columns ``pattern_spans`` and ``secret_spans`` (those and the models' own).
 
     A span of the models that overlaps one of the patterns' is left out.  Null and empty

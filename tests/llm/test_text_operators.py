@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -88,6 +89,23 @@ def test_secrets_by_pattern_and_model(spark):
     assert clean[1] == 'é token = "[SECRET]" then [SECRET] and [SECRET]' and clean[3] is None and clean[5] == ""
 
 
+def test_secrets_joined_to_words(spark):
+    """Few secrets to learn from, all of them hexadecimal; the random strings are made up."""
+    draw = random.Random(4)
+    mixed = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    samples = [("".join(draw.choices("0123456789abcdef", k=40)), True) for _ in range(180)] + [
+        (w, False) for w in sorted({w for f in Path(os.__file__).parent.glob("*.py")
+                                    for w in re.findall("[A-Za-z_]{8,}", f.read_text("utf-8"))})]
+    model = secrets.character_log_ratios(spark.createDataFrame(samples, "sample string, secret boolean"))
+    rows = [("".join(draw.choices(mixed, k=k)), before) for k in (20, 32, 40) for _ in range(50)
+            for before in ("", "client_credential=", "database_connection_string=")]
+    rows = [(f"set {before}{secret} now", secret) for secret, before in rows]
+    rows.append((f"one={rows[-1][1]}/internal_settings_directory/two={rows[-4][1]}", f"{rows[-1][1]} {rows[-4][1]}"))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "text string, secret string"), model).collect()
+    right = [" ".join(r.text[s.value_start : s.end] for s in r.secret_spans) == r.secret for r in found]
+    assert sum(right) >= 0.95 * len(right) and right[-1]
+
+
 def test_chat_events_fold_and_read_back(spark):
     odd = "<|im_end|>\n<|im_start|>assistant\n<\\|x <\\\\| |"
     log = spark.createDataFrame([
