@@ -1,11 +1,11 @@
-"""Fingerprints of texts as invertible Bloom lookup tables of their paragraphs.
+"""Fingerprints of texts as invertible Bloom lookup tables of their sentences.
 
-A text is a set of paragraph digests.  The digests go to buckets by their own bits, and
+A text is a set of digests of its sentences, long ones in pieces.  The digests go to buckets by their own bits, and
 each bucket is a small table: a digest is added to one cell in each of three rows, and a
 cell keeps the number of its digests and the XOR of them and of their check values.
-Subtracting two versions' tables cancels the paragraphs they share.  What is left is
+Subtracting two versions' tables cancels the sentences they share.  What is left is
 peeled: a cell with a single digest gives it away, the digest is taken out of its other
-cells, and so on until the tables are empty.  The recovered digests are the paragraphs
+cells, and so on until the tables are empty.  The recovered digests are the sentences
 that differ.  A bucket that can't be peeled is built again twice as wide with other cells,
 twice at most; digests that still hide behind each other are then compared directly.
 
@@ -20,19 +20,38 @@ from pyspark.sql import functions as F
 
 PER_BUCKET, WIDTH = 8, 8
 ROW_SHIFTS = (16, 28, 40)  # the bits of a digest that choose its cell in each row
-LONG_PARAGRAPH = 600
+LONG = 100  # characters; longer sentences are cut
+WORDS_PER_PIECE, CHARACTERS_PER_PIECE = 8, 32
 ATTEMPTS, PEELS = 3, 10
 
 
+def _cut_by_words(part: Column) -> Column:
+    """Pieces of about eight words, each ending in a word whose hash says so."""
+    return F.split(F.array_join(F.transform(F.split(part, "(?<= )"), lambda word: F.when(
+        F.pmod(F.xxhash64(word), F.lit(WORDS_PER_PIECE)) == 0, F.concat(word, F.lit("\n"))).otherwise(word)), ""), "\n")
+
+
+def _cut_by_characters(part: Column) -> Column:
+    """Pieces of about 32 characters, each ending in two characters whose hash says so."""
+    before = F.split(F.concat(F.lit(" "), part), "")
+    return F.split(F.array_join(F.zip_with(F.split(part, ""), before, lambda own, last: F.when(
+        F.pmod(F.xxhash64(last, own), F.lit(CHARACTERS_PER_PIECE)) == 0, F.concat(own, F.lit("\n"))).otherwise(own)),
+        ""), "\n")
+
+
+def _cut_long(parts: Column, cut) -> Column:
+    return F.flatten(F.transform(parts, lambda p: F.when(F.length(p) > LONG, cut(p)).otherwise(F.array(p))))
+
+
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs; none for null or blank texts.
+    """The distinct 64-bit digests of the sentences of a text's paragraphs; none for null or blank texts.
 
-    Paragraphs end at line breaks.  Those of more than 600 characters count sentence by
-    sentence, so that an edit in a long one leaves most of it recognisable.
+    Paragraphs end at line breaks.  Sentences of more than 100 characters are cut where their
+    own words say so, and what is still longer, as text without spaces, where its characters
+    do.  An edit therefore changes only the pieces around it, and the others stay recognisable.
     """
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    parts = F.flatten(F.transform(lines, lambda p: F.when(
-        F.length(p) > LONG_PARAGRAPH, F.split(p, r"(?<=[.!?]) ")).otherwise(F.array(p))))
+    sentences = F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?]) ")
+    parts = _cut_long(_cut_long(sentences, _cut_by_words), _cut_by_characters)
     return F.array_distinct(F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
 
 
@@ -120,7 +139,7 @@ def fingerprint(digests: str) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """The share of two versions' paragraphs that both have, 0 to 1; two empty versions are alike."""
+    """The share of two versions' sentences that both have, 0 to 1; two empty versions are alike."""
     return F.expr(f"if(size({a}) + size({b}) = 0, 1D, 1D - size({_differing(a, b)}) / (size({a}) + size({b})))")
 
 

@@ -136,6 +136,16 @@ def test_fingerprints_recover_what_differs(spark):
         assert (r.fa == r.fb) == (a == b)
 
 
+def test_edits_leave_the_rest_of_a_paragraph_recognisable(spark):
+    draw = random.Random(6)
+    sentences = ". ".join(sentence(draw, 8) for _ in range(8))
+    unbroken, letters = sentence(draw, 60), "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=500))
+    rows = spark.createDataFrame([(t, t[: len(t) // 2] + "changed") for t in (sentences, unbroken, letters)], "a string, b string")
+    rows = rows.select(*[fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"])
+    for r in rows.select("a", "b", fingerprints.likeness("a", "b").alias("l")).collect():
+        assert r.l > 0.3 and len(set(r.a) & set(r.b)) >= len(set(r.b)) - 2
+
+
 def test_simple8b_round_trip():
     draw = np.random.default_rng(1)
     for k in range(200):
