@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.llm import decontamination, near_duplicates, packing, quality, secrets
+from fieldatlas.llm.learning import labelled_sample
 from fieldatlas.llm.tables import read_table, staged
 from fieldatlas.llm.tokens import tokenizer_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose quality score is below 0.7."""
-    model = quality.trained_on(docs, read_table(spark, sf_dir, "labels"))
+    """Drops documents whose quality score is below 0.7; keeps all if none has a label to learn from."""
+    texts, labels = labelled_sample(docs, read_table(spark, sf_dir, "labels"), "quality", max_rows=4000)
+    if not texts:
+        return docs
+    model = quality.PassageAttention().fit(texts, labels)
     scored = quality.score_quality(docs, model, score="quality score")
     return scored.where(F.col("quality score") >= 0.7).drop("quality score")
 

@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldatlas.llm import (
     chat,
     decontamination,
@@ -256,6 +257,11 @@ def test_classifiers_on_held_out_texts(docs):
         assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
 
 
+def test_documents_stay_without_labels(spark, docs, tmp_path):
+    spark.createDataFrame([(0, None), (-5, 1)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_gradients_match_differences():
     network, draw = toxicity.RecurrentAttention(), np.random.default_rng(0)
     network.parameters = {k: v.astype(float) + 0.05 for k, v in network.parameters.items()}
