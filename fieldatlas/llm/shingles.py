@@ -11,24 +11,28 @@ with np.errstate(over="ignore"):
     _POWERS = np.cumprod(np.full(_LONG, 0x9E3779B97F4A7C15, np.uint64))
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
+def hash_words(data: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash for each word; ``inside`` marks the bytes of ``data`` in words, ``sizes`` are the words' lengths."""
+    if not len(sizes):
+        return np.zeros(0, np.uint64)
+    letters = data[inside].astype(np.uint64) + np.uint64(1)
+    first = np.cumsum(sizes) - sizes
+    place = (np.arange(len(letters)) - np.repeat(first, sizes)) % _LONG
+    return mixed(np.add.reduceat(letters * _POWERS[place], first) + sizes.astype(np.uint64))
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A hash for each word: the runs between ASCII white space, with A-Z in lower case."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
     inside = np.concatenate([[False], ~_SPACE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, sizes = edges[::2], edges[1::2] - edges[::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    letters = data[inside[1:-1]].astype(np.uint64) + np.uint64(1)
-    first = np.cumsum(sizes) - sizes
-    place = (np.arange(len(letters)) - np.repeat(first, sizes)) % _LONG
-    return _mixed(np.add.reduceat(letters * _POWERS[place], first) + sizes.astype(np.uint64))
+    return hash_words(data, inside[1:-1], edges[1::2] - edges[::2])
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -39,7 +43,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
         return hashes
     joined = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
-        joined = _mixed(joined * np.uint64(0xD6E8FEB86659FD93) + hashes[i : len(hashes) - width + 1 + i])
+        joined = mixed(joined * np.uint64(0xD6E8FEB86659FD93) + hashes[i : len(hashes) - width + 1 + i])
     return np.unique(joined)
 
 
