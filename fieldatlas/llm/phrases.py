@@ -28,7 +28,7 @@ from fieldatlas.llm.tables import read_table, staged
 
 SHARDS, LONGEST = 4, 4
 FILTER_BITS = 27
-CHUNK, HELD = 2_000_000, 6_000_000  # characters worked on at once; hashes held before they are counted
+CHUNK, HELD, SPELLED = 1_000_000, 3_000_000, 300_000  # characters worked on at once; hashes and phrases held before they are counted
 SALTS = 32
 _ENDS, _BLANK = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -180,7 +180,7 @@ def exact_counts(docs: DataFrame, wanted) -> DataFrame:
                         for key, a, b in zip(found.tolist(), starts[at].tolist(), ends[at + length - 1].tolist(), strict=True):
                             if key not in spelled:
                                 spelled[key] = lang, length, chunk[a:b]
-                    if len(spelled) > HELD // 6 or len(held) > 1000:
+                    if len(spelled) > SPELLED or len(held) > 1000:
                         yield from counted()
                         held, spelled = [], {}
         if held:
