@@ -149,7 +149,9 @@ def shard_counts(docs: DataFrame, lengths: tuple[int, ...], pairs=None) -> DataF
                         held, size = {}, 0
         yield from counted()
 
-    return docs.mapInPandas(run, "shard int, lang string, hash bigint, n bigint").groupBy("shard", "lang", "hash").agg(
+    # A task's rows are counts already, so they are dealt out before they are added up.
+    group = ["shard", "lang", "hash"]
+    return docs.mapInPandas(run, "shard int, lang string, hash bigint, n bigint").repartition(*group).groupBy(*group).agg(
         F.sum("n").alias("n"))
 
 
