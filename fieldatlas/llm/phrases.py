@@ -26,9 +26,9 @@ from fieldatlas.functions.sizing import fits
 from fieldatlas.llm.shingles import hash_words, mixed
 from fieldatlas.llm.tables import read_table, staged
 
-SHARDS, LONGEST = 4, 4
+SHARDS, LONGEST = 2, 4
 FILTER_BITS = 27
-CHUNK, HELD, SPELLED = 1_000_000, 3_000_000, 300_000  # characters worked on at once; hashes and phrases held before they are counted
+CHUNK, HELD, SPELLED = 1_000_000, 3_000_000, 800_000  # characters worked on at once; hashes and phrases held before they are counted
 SALTS = 32
 _ENDS, _BLANK = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -158,35 +158,36 @@ def shard_counts(docs: DataFrame, lengths: tuple[int, ...], pairs=None) -> DataF
 def exact_counts(docs: DataFrame, wanted) -> DataFrame:
     """``lang, phrase, length, f``: how often the phrases that pass the broadcast filter occur, and a few others."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spelled: dict[int, tuple[str, int, bytes]] = {}  # by hash: language, length and text
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        spelled: dict[str, dict[int, bytes]] = {}  # by language and hash
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
         def counted():
-            hashes, at = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
-            for i in range(0, len(n), 200_000):
-                some = [spelled[key] for key in hashes[i : i + 200_000].tolist()]
-                yield pd.DataFrame({"lang": [lang for lang, _, _ in some], "length": [length for _, length, _ in some],
-                                    "phrase": [b" ".join(raw.split()).decode("utf-8", "replace") for _, _, raw in some],
-                                    "f": n[i : i + 200_000]})
+            for lang, found in ((lang, found) for lang, found in held.items() if found):
+                hashes, at = np.unique(np.concatenate([h for h, _ in found]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
+                for i in range(0, len(n), 100_000):
+                    words = [spelled[lang][key].split() for key in hashes[i : i + 100_000].tolist()]
+                    yield pd.DataFrame({"lang": lang, "length": list(map(len, words)), "f": n[i : i + 100_000],
+                                        "phrase": [b" ".join(w).decode("utf-8", "replace") for w in words]})
 
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
+                known, found_in = spelled.setdefault(lang, {}), held.setdefault(lang, [])
                 for chunk in _chunks(texts):
                     starts, ends, words, piece = _words(np.frombuffer(chunk, np.uint8))
                     for length, place, hashes in _phrases(words, piece, _language_code(lang)):
                         keep = np.flatnonzero(_passes(wanted.value, hashes))
                         found, first, n = np.unique(hashes[keep], return_index=True, return_counts=True)
-                        held.append((found, n))
+                        found_in.append((found, n))
                         at = place[keep[first]]
                         for key, a, b in zip(found.tolist(), starts[at].tolist(), ends[at + length - 1].tolist(), strict=True):
-                            if key not in spelled:
-                                spelled[key] = lang, length, chunk[a:b]
-                    if len(spelled) > SPELLED or len(held) > 1000:
+                            if key not in known:
+                                known[key] = chunk[a:b]
+                    if sum(map(len, spelled.values())) > SPELLED:
                         yield from counted()
-                        held, spelled = [], {}
-        if held:
-            yield from counted()
+                        for kept in (*held.values(), *spelled.values()):
+                            kept.clear()
+        yield from counted()
 
     return docs.mapInPandas(run, "lang string, length int, phrase string, f bigint").groupBy("lang", "phrase", "length").agg(
         F.sum("f").alias("f"))
