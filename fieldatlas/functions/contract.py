@@ -193,6 +193,14 @@ RESPONSES_SCHEMA = T.StructType(
     ]
 )
 
+REQUEST_TIMINGS_SCHEMA = T.StructType(
+    [
+        _field("response_id", T.LongType()),
+        _field("started_at", T.TimestampType()),
+        _field("duration_ms", T.LongType()),
+    ]
+)
+
 STORED_FIELDS_SCHEMA = T.StructType(
     [
         *[_field(c, T.StringType()) for c in GRAIN],

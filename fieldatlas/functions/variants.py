@@ -14,6 +14,8 @@ expressions, so they stay in the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,18 +31,33 @@ from fieldatlas.functions.contract import (
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+# Marks the end of a document that is read inside another one.  It is drawn anew in every
+# process, so no text can hold it and close what surrounds it.
+_END = uuid.uuid4().hex
+
+
 def parse_single(text: str) -> Column:
     """Column ``text`` as a VARIANT if it is exactly one JSON value, else NULL.
 
     The parser stops after the first value, so the text is read as the first of two items of
-    an array; anything after the value changes the items.
+    an array; anything after the value changes the items.  Also NULL for what a VARIANT can't
+    hold: objects that repeat a key, and texts beyond about 100 MB.  See ``read_object``.
     """
-    end = "#end"
-    items = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{end}"]')))
-    alone = (F.try_variant_get(items, "$[1]", "string") == end) & F.variant_get(items, "$[2]", "variant").isNull()
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(items, "$[1]", "string") == _END) & F.variant_get(items, "$[2]", "variant").isNull()
     return F.when(alone, F.variant_get(items, "$[0]", "variant"))
 
 
+def read_object(text: Column, ddl: str) -> Column:
+    """``text`` as the struct ``ddl`` if it is exactly one JSON object, else NULL.
+
+    The text is read piece by piece into the struct's fields, so there is no limit to its size,
+    and of a repeated key the last value counts.  A field is null if its value has another type.
+    """
+    read = F.from_json(F.concat(F.lit('{"doc":'), text, F.lit(f',"end":"{_END}"}}')), f"struct<doc:{ddl},`end`:string>")
+    return F.get(F.transform(F.array(read), lambda r: F.when(r["end"] == _END, r["doc"])), 0)
+
+
 def struct_of_variants(names) -> str:
     """DDL of a struct whose fields are VARIANTs, for one-pass attribute reads."""
     return "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"

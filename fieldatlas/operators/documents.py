@@ -3,7 +3,8 @@
 A response is usable when its status is 2xx, its body is one JSON object, and
 every attribute the inventory reads has the kind the contract asks for.  The
 decision is all or nothing per explore: one bad field sets the whole explore
-aside, and the rest of the run goes on.
+aside, and the rest of the run goes on.  Documents that a VARIANT can't hold,
+because they repeat a key or are very large, are read piece by piece instead.
 
 The check runs as one projection per response.  The body is parsed once into a
 VARIANT; the four field arrays are read as typed arrays of structs of VARIANTs
@@ -31,10 +32,13 @@ from fieldatlas.functions.contract import (
 HEADER_KEYS = ("id", "name", "model_name", "project_name", "label", "description", "group_label",
                "hidden", "connection_name", "view_name", "joins")
 HEADER_TYPE = V.struct_of_variants(HEADER_KEYS)
+ARRAYS_TYPE = "struct<" + ", ".join(f"{a}: {{0}}" for a in FIELD_ARRAYS) + ">"
 
 ELEMENT_KEYS = tuple(a.api_name for a in FIELD_ATTRIBUTES) + (FIELD_PROJECT.api_name,)
 ELEMENT_TYPE = V.struct_of_variants(ELEMENT_KEYS)
 ELEMENTS_TYPE = f"array<{ELEMENT_TYPE}>"
+# A document read piece by piece: its own attributes, and the elements of its field arrays.
+PIECES_TYPE = f"{HEADER_TYPE[:-1]}, fields: {ARRAYS_TYPE.format(ELEMENTS_TYPE)}>"
 
 _EXPLORE_BY_NAME = {a.api_name: a for a in EXPLORE_ATTRIBUTES}
 
@@ -106,11 +110,22 @@ def check_documents(responses: DataFrame, lenient: bool = False, field_project:
 def _build_checks(lenient: bool, field_project: bool) -> list[list[Column]]:
     attrs = element_attributes(field_project)
     stages: list[list[Column]] = [[V.parse_single("body").alias("_doc")]]
+    # What no VARIANT can hold is read piece by piece; for all other documents this costs nothing.
+    in_pieces = F.col("_doc").isNull() & F.col("body").isNotNull()
+    stages.append([F.when(in_pieces, V.read_object(F.col("body"), PIECES_TYPE)).alias("_pieces")])
+    pieces = F.col("_pieces")
+    own = F.when(pieces.isNotNull(), F.struct(*[pieces[k].alias(k) for k in HEADER_KEYS]))
     stages.append(
-        [F.try_variant_get("_doc", "$", HEADER_TYPE).alias("_head")]
-        + [F.try_variant_get(F.col("_doc"), f"$.fields.{a}", ELEMENTS_TYPE).alias(f"_arr_{a}") for a in FIELD_ARRAYS]
+        [F.coalesce(F.try_variant_get("_doc", "$", HEADER_TYPE), own).alias("_head")]
+        + [F.coalesce(F.try_variant_get(F.col("_doc"), f"$.fields.{a}", ELEMENTS_TYPE), pieces["fields"][a]).alias(
+            f"_arr_{a}") for a in FIELD_ARRAYS]
     )
     arr = {a: F.col(f"_arr_{a}") for a in FIELD_ARRAYS}
+    untyped = F.lit(False)
+    for a in FIELD_ARRAYS:
+        untyped = untyped | arr[a].isNull()
+    stages.append([F.when(pieces.isNotNull() & untyped, V.read_object(F.col("body"), "struct<fields:string>")["fields"])
+                   .alias("_fields_text")])
     any_typed = F.lit(False)
     for a in FIELD_ARRAYS:
         any_typed = any_typed | arr[a].isNotNull()
@@ -130,6 +145,15 @@ def _build_checks(lenient: bool, field_project: bool) -> list[list[Column]]:
             F.when(arr[a].isNull() & bad, F.concat(F.lit(f"fields.{a}: expected an array of objects, found "),
                                                    V.kind(r)))
         )
+    # Of a document read in pieces, the arrays that have another type or an explicit null.
+    fields_text = F.col("_fields_text")
+    for a in FIELD_ARRAYS:
+        bad = F.array_contains(F.json_object_keys(fields_text), a)
+        if lenient:
+            bad = bad & F.get_json_object(fields_text, f"$.{a}").isNotNull()
+        array_problems.append(F.when(arr[a].isNull() & bad, F.lit(f"fields.{a}: expected an array of objects")))
+    array_problems.append(F.when(fields_text.isNotNull() & F.json_object_keys(fields_text).isNull(),
+                                 F.lit("fields: expected an object")))
     fields_bad = (~any_typed) & raw_fields.isNotNull() & ~F.is_variant_null(raw_fields) & ~F.startswith(
         V.kind(raw_fields), F.lit("OBJECT")
     )
@@ -186,6 +210,33 @@ def _build_checks(lenient: bool, field_project: bool) -> list[list[Column]]:
     return stages
 
 
+def elements_as(checked: DataFrame, ddl: str) -> Column:
+    """All elements of a checked document's four arrays in order, read anew as structs ``ddl`` of VARIANTs.
+
+    For attributes that the inventory doesn't read.
+    """
+    pieces = V.read_object(F.col("body"), f"struct<fields: {ARRAYS_TYPE.format(f'array<{ddl}>')}>")["fields"]
+    return F.when(F.col("_doc").isNotNull(), F.concat(*[F.coalesce(F.try_variant_get(
+        F.col("_doc"), f"$.fields.{a}", f"array<{ddl}>"), F.array()) for a in FIELD_ARRAYS])).otherwise(
+        F.get(F.transform(F.array(pieces), lambda p: F.concat(*[F.coalesce(p[a], F.array()) for a in FIELD_ARRAYS])), 0))
+
+
+def document_sizes(responses: DataFrame) -> DataFrame:
+    """Size and completeness of every answered document, whatever its size and whether or not it is listed.
+
+    ``response_id, model_name, explore_name, body_bytes, whole`` (exactly one JSON object) and
+    ``field_elements``, the elements of its four field arrays, null if it isn't whole.  Copies
+    of a response count once; they are told by their ids, so no body is shuffled.
+    """
+    read = V.read_object(F.col("body"), f"struct<fields: {ARRAYS_TYPE.format('array<string>')}>")
+    sizes = F.transform(F.array(read), lambda d: F.when(d.isNotNull(), sum(
+        (F.coalesce(F.array_size(d["fields"][a]), F.lit(0)) for a in FIELD_ARRAYS), F.lit(0)).cast("bigint")))
+    answered = responses.where("status BETWEEN 200 AND 299 AND body IS NOT NULL").select(
+        "response_id", "model_name", "explore_name", F.octet_length("body").cast("bigint").alias("body_bytes"),
+        F.get(sizes, 0).alias("field_elements"))
+    return answered.dropDuplicates(["response_id"]).select(
+        "response_id", "model_name", "explore_name", "body_bytes", F.col("field_elements").isNotNull().alias("whole"),
+        "field_elements")
 
 
 def validate_explores(checked: DataFrame) -> DataFrame:

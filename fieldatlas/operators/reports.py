@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.contract import GRAIN
+from fieldatlas.functions.ranking import rank_rows
 from fieldatlas.operators.enrich import explore_key
 
 PAIR = ["model_name", "explore_name"]
@@ -231,9 +232,9 @@ def explores_per_model(listing: DataFrame) -> DataFrame:
     counts = listing.select(
         F.col("name").alias("model_name"), "project_name", F.size("explores").cast("bigint").alias("explore_count")
     ).where("explore_count > 0")
-    order = [F.desc("explore_count"), F.asc("model_name")]
-    return counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
-        "rank", "model_name", "project_name", "explore_count"
+    ranked = rank_rows(counts, [F.desc("explore_count"), F.asc("model_name")])
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"), "model_name", "project_name", "explore_count"
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldatlas.functions.contract import GRAIN
 from fieldatlas.functions.frames import keep
+from fieldatlas.operators.flatten import field_rows
 
 PAIR = ["model_name", "explore_name"]
 
@@ -46,7 +47,29 @@ def verify_inventory(stored: DataFrame, fresh: DataFrame, columns=COMPARED_COLUM
     null-safe, values rendered as text).
     """
     compared = fresh.select(*PAIR).distinct()
-    stored = stored.join(compared, PAIR, "left_semi")
+    return differences(stored.join(compared, PAIR, "left_semi"), fresh, columns)
+
+
+def verify_explore(stored: DataFrame, checked: DataFrame, model: str, explore: str,
+                   columns=COMPARED_COLUMNS) -> DataFrame:
+    """Differences between the ``stored`` rows of one explore and its latest document.
+
+    ``checked`` holds that document (see :func:`fieldatlas.operators.documents.check_documents`).
+    Findings are those of :func:`verify_inventory`, also if one side has no rows; no findings
+    mean that the stored explore is right.  Without a valid document the only row has kind
+    ``no_document``.
+    """
+    own = stored.where((F.col("model_name") == F.lit(model)) & (F.col("explore_name") == F.lit(explore)))
+    found = differences(own, field_rows(checked), columns)
+    if checked.where("valid").isEmpty():
+        missing = {"model_name": F.lit(model), "explore_name": F.lit(explore), "kind": F.lit("no_document")}
+        return checked.sparkSession.range(1).select(
+            *[missing.get(c, F.lit(None).cast("string")).alias(c) for c in found.columns])
+    return found
+
+
+def differences(stored: DataFrame, fresh: DataFrame, columns=COMPARED_COLUMNS) -> DataFrame:
+    """All findings of :func:`verify_inventory`, for every explore of either side."""
     s = _per_grain(stored, columns).alias("s")
     f = _per_grain(fresh, columns).alias("f")
     j = s.join(f, GRAIN, "full_outer")

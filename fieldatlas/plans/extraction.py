@@ -102,6 +102,13 @@ def stage(checked: DataFrame, options: ExtractionOptions, path: str, carry: tupl
     staged.write.mode(mode).partitionBy("_part").parquet(path)
 
 
+def read_staged(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The field rows and the reject rows that :func:`stage` wrote to ``path``."""
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(path)
+    rejects = staged.where(F.col("_part") == "reject").select(*[F.col(f"_r_{c}").alias(c) for c in REJECT_COLUMNS])
+    return staged.where(F.col("_part") == "field").select(*INVENTORY_COLUMNS), rejects
+
+
 def extract_inventory(
     listing: DataFrame,
     responses: DataFrame,
@@ -125,11 +132,9 @@ def extract_inventory(
     staging = staging or scratch_dir(spark, "extraction-staging")
     stage(checked_latest(listing, responses, options), options, staging)
 
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
-    rejects = staged.where(F.col("_part") == "reject").select(*[F.col(f"_r_{c}").alias(c) for c in REJECT_COLUMNS])
+    fields, rejects = read_staged(spark, staging)
     rejects.write.mode("overwrite").parquet(rejects_target)
 
-    fields = staged.where(F.col("_part") == "field").select(*INVENTORY_COLUMNS)
     summary_path = scratch_dir(spark, "seen-in")
     summary = seen_in_summary(fields)
     summary.write.parquet(summary_path)

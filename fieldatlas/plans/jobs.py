@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.contract import GRAIN
-from fieldatlas.operators import approx, audit, changes, documents, enrich, reports, runs, specs, verify
+from fieldatlas.operators import approx, audit, changes, documents, enrich, latency, reports, runs, specs, usage, verify
 from fieldatlas.operators.flatten import field_rows
-from fieldatlas.plans.extraction import ExtractionOptions, checked_latest, extract_inventory
+from fieldatlas.plans.extraction import ExtractionOptions, checked_latest, extract_inventory, read_staged, stage
+from fieldatlas.plans.refresh import refresh_inventory
 from fieldatlas.plans.tables import as_of, read_table, table_path
 from fieldatlas.session import scratch_dir
 from fieldatlas.sources import listing as listing_source
+from fieldatlas.sources.responses import latest_response_ids
 from fieldatlas.sources.responses import latest_responses as pick_latest
 from fieldatlas.streaming import landing
 
@@ -30,6 +32,7 @@ REACH = ("model_name", "explore_name", "field_name", "times_used")
 # Scope parameters of the scoped extraction jobs.
 EXPLORE_SCOPE = "order_items"
 MODEL_SCOPE = "retail_00000"
+VERIFIED_EXPLORE = "invoices"
 
 
 def _listing(spark, d):
@@ -114,6 +117,14 @@ def refetch_outcome_changes(spark: SparkSession, d: str) -> DataFrame:
     return runs.refetch_outcome_changes(_responses(spark, d))
 
 
+def api_latency_per_run(spark: SparkSession, d: str) -> DataFrame:
+    return latency.latency_per_run(_responses(spark, d), read_table(spark, d, "request_timings"))
+
+
+def api_latency_per_explore(spark: SparkSession, d: str) -> DataFrame:
+    return latency.latency_per_explore(_responses(spark, d), read_table(spark, d, "request_timings"))
+
+
 def explore_field_changes(spark: SparkSession, d: str) -> DataFrame:
     path = scratch_dir(spark, "field-versions")
     changes.field_versions(_responses(spark, d), listing_source.work_list(_listing(spark, d))).write.parquet(path)
@@ -142,6 +153,14 @@ def parse_explore_headers(spark: SparkSession, d: str) -> DataFrame:
     return documents.explore_headers(_checked(spark, d))
 
 
+def oversized_documents(spark: SparkSession, d: str) -> DataFrame:
+    return documents.document_sizes(_responses(spark, d))
+
+
+def measure_filter_dependencies(spark: SparkSession, d: str) -> DataFrame:
+    return usage.measure_filters(_checked(spark, d))
+
+
 def document_model_mismatch(spark: SparkSession, d: str) -> DataFrame:
     return runs.document_model_mismatch(_checked(spark, d))
 
@@ -231,33 +250,21 @@ def shared_view_reach(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
-    listing = _listing(spark, d)
-    pairs = listing_source.work_list(listing)
-    checked = _checked(spark, d)
-    fields = _staged_fields(spark, d, *GRAIN)
-    zero = F.lit(0).cast("bigint")
-    counts = fields.agg(
-        F.count("*").cast("bigint").alias("field_rows"),
-        F.count_distinct(*[F.col(c) for c in ("project_name", "model_name", "explore_name", "field_name")]).cast(
-            "bigint").alias("distinct_grains"),
-        F.count_distinct("field_name").cast("bigint").alias("distinct_field_names"),
-        F.count_distinct("model_name").cast("bigint").alias("distinct_models"),
-        F.count_distinct(enrich.explore_key()).cast("bigint").alias("distinct_explores"),
-        F.count_distinct("project_name").cast("bigint").alias("distinct_projects"),
-    ).select(F.struct("*").alias("c")).scalar()
-    listed = pairs.agg(F.count("*").alias("n")).scalar()
-    verdicts = checked.agg(
-        F.struct(F.count("*").alias("attempted"), F.count_if(~F.col("valid")).alias("rejected"))
-    ).scalar()
-    attempted, rejected = verdicts["attempted"], verdicts["rejected"]
-    names = ["field_rows", "distinct_grains", "distinct_field_names", "distinct_models", "distinct_explores",
-             "distinct_projects"]
+    pairs, responses = listing_source.work_list(_listing(spark, d)), _responses(spark, d)
+    path = scratch_dir(spark, "summary-staging")
+    stage(_checked(spark, d), _options(spark, d), path)
+    fields, rejects = read_staged(spark, path)
+
+    def counted(df, *columns):
+        return df.agg(F.struct(F.count("*").alias("rows"), *columns).alias("c")).scalar()
+
+    names = {"distinct_grains": GRAIN, "distinct_field_names": ["field_name"], "distinct_models": ["model_name"],
+             "distinct_explores": [enrich.explore_key()], "distinct_projects": ["project_name"]}
+    found = counted(fields, *[F.count_distinct(*[F.col(c) if isinstance(c, str) else c for c in columns]).alias(name)
+                              for name, columns in names.items()])
     return spark.range(1).select(
-        F.coalesce(listed, zero).cast("bigint").alias("pairs_listed"),
-        F.coalesce(attempted, zero).cast("bigint").alias("pairs_attempted"),
-        F.coalesce(rejected, zero).cast("bigint").alias("rejected"),
-        *[F.coalesce(counts[n], zero).alias(n) for n in names],
-    )
+        counted(pairs)["rows"].alias("pairs_listed"), counted(latest_response_ids(responses, pairs))["rows"].alias("pairs_attempted"),
+        counted(rejects)["rows"].alias("rejected"), found["rows"].alias("field_rows"), *[found[n].alias(n) for n in names])
 
 
 # Seen-in ---------------------------------------------------------------------
@@ -291,6 +298,22 @@ def most_visible_fields(spark: SparkSession, d: str) -> DataFrame:
     return reports.most_visible_fields(enrich.seen_in_counts_summary(_fields(spark, d)), 20)
 
 
+def usage_concentration(spark: SparkSession, d: str) -> DataFrame:
+    return usage.usage_concentration(_fields(spark, d).groupBy("field_name").agg(F.sum("times_used").alias("total_times_used")))
+
+
+def field_usage_growth(spark: SparkSession, d: str) -> DataFrame:
+    return usage.usage_growth(read_table(spark, d, "stored_fields"), _staged_fields(spark, d, *GRAIN, "times_used"))
+
+
+def legacy_ghost_usage(spark: SparkSession, d: str) -> DataFrame:
+    return usage.ghost_usage(read_table(spark, d, "legacy_fields"), _fields(spark, d))
+
+
+def tag_exposure(spark: SparkSession, d: str) -> DataFrame:
+    return usage.tag_exposure(_fields(spark, d))
+
+
 # Extraction --------------------------------------------------------------------
 
 
@@ -345,6 +368,17 @@ def verify_inventory(spark: SparkSession, d: str) -> DataFrame:
     return verify.verify_inventory(read_table(spark, d, "stored_fields"), fresh)
 
 
+def verify_explore(spark: SparkSession, d: str, model: str = MODEL_SCOPE, explore: str = VERIFIED_EXPLORE) -> DataFrame:
+    checked = _checked(spark, d, model_filter=model, explore_filter=explore)
+    return verify.verify_explore(read_table(spark, d, "stored_fields"), checked, model, explore)
+
+
+def refresh_stored_inventory(spark: SparkSession, d: str) -> DataFrame:
+    root = scratch_dir(spark, "refreshed")
+    return refresh_inventory(read_table(spark, d, "stored_fields"), _listing(spark, d), _responses(spark, d),
+                             f"{root}/inventory", f"{root}/rejects", _options(spark, d))
+
+
 def verify_explore_verdicts(spark: SparkSession, d: str) -> DataFrame:
     fresh = _staged_fields(spark, d, *GRAIN, *verify.COMPARED_COLUMNS)
     diff = verify.verify_inventory(read_table(spark, d, "stored_fields"), fresh)

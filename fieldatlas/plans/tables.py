@@ -1,7 +1,7 @@
 """Reading the input tables of one catalog folder.
 
 A catalog folder holds one Parquet table per input: ``model_listing``,
-``explore_responses``, ``stored_fields``, ``legacy_fields`` and ``api_specs``,
+``explore_responses``, ``request_timings``, ``stored_fields``, ``legacy_fields`` and ``api_specs``,
 each as ``<name>.parquet`` (a file or a folder of files).  Every table is read
 with its explicit schema.
 """
@@ -15,6 +15,7 @@ from fieldatlas.functions.contract import (
     API_SPECS_SCHEMA,
     LEGACY_FIELDS_SCHEMA,
     MODEL_LISTING_SCHEMA,
+    REQUEST_TIMINGS_SCHEMA,
     RESPONSES_SCHEMA,
     STORED_FIELDS_SCHEMA,
 )
@@ -22,6 +23,7 @@ from fieldatlas.functions.contract import (
 SCHEMAS = {
     "model_listing": MODEL_LISTING_SCHEMA,
     "explore_responses": RESPONSES_SCHEMA,
+    "request_timings": REQUEST_TIMINGS_SCHEMA,
     "stored_fields": STORED_FIELDS_SCHEMA,
     "legacy_fields": LEGACY_FIELDS_SCHEMA,
     "api_specs": API_SPECS_SCHEMA,

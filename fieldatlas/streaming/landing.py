@@ -34,6 +34,7 @@ from fieldatlas.operators.enrich import seen_in_summary
 from fieldatlas.operators.flatten import now_iso
 from fieldatlas.operators.runs import response_keys, rollup_runs, run_pair_counts
 from fieldatlas.plans.extraction import STAGED_SCHEMA, ExtractionOptions, stage
+from fieldatlas.sinks.versions import latest_version
 from fieldatlas.sources.listing import work_list
 
 PAIR = ["model_name", "explore_name"]
@@ -70,22 +71,6 @@ def _listed(stream: DataFrame, listing: DataFrame) -> DataFrame:
     return stream.join(F.broadcast(pairs) if fits(pairs) else pairs, PAIR, "left_semi")
 
 
-def _latest_version(spark: SparkSession, root: str) -> int | None:
-    """The largest ``v=<n>`` folder under ``root``: the output of the newest completed micro-batch.
-
-    A folder counts once its writer has left the success marker.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
-                if st.isDirectory() and st.getPath().getName().startswith("v=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return max(versions) if versions else None
-
-
 def stream_fields(spark: SparkSession, listing: DataFrame, responses: DataFrame, sink: str, checkpoint: str,
                   available_now: bool = True):
     """Start the field-row stream; returns the streaming query.
@@ -186,7 +171,7 @@ SUMMARY_SCHEMA = T.StructType([
 
 def read_streamed_seen_in(spark: SparkSession, sink: str) -> DataFrame:
     """The seen-in summary after the newest completed micro-batch."""
-    version = _latest_version(spark, f"{sink}/summary")
+    version = latest_version(spark, f"{sink}/summary")
     if version is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{sink}/summary/v={version}")
@@ -230,7 +215,7 @@ PROGRESS_SCHEMA = T.StructType([
 
 def read_fetch_progress(spark: SparkSession, sink: str) -> DataFrame:
     """The per-run counts after the newest completed micro-batch."""
-    version = _latest_version(spark, f"{sink}/runs")
+    version = latest_version(spark, f"{sink}/runs")
     if version is None:
         return spark.createDataFrame([], PROGRESS_SCHEMA)
     return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{sink}/runs/v={version}")

@@ -19,6 +19,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("fieldatlas-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")  # for documents of over 140 MB
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
