@@ -112,8 +112,16 @@ def _build_checks(lenient: bool, field_project: bool) -> list[list[Column]]:
     stages: list[list[Column]] = [[V.parse_single("body").alias("_doc")]]
     # What no VARIANT can hold is read piece by piece; for all other documents this costs nothing.
     in_pieces = F.col("_doc").isNull() & F.col("body").isNotNull()
-    stages.append([F.when(in_pieces, V.read_object(F.col("body"), PIECES_TYPE)).alias("_pieces")])
-    pieces = F.col("_pieces")
+
+    def with_fields_text(doc):
+        """The text of ``fields`` beside a document that lacks one of its arrays, to tell why it does."""
+        untyped = sum((doc["fields"][a].isNull().cast("int") for a in FIELD_ARRAYS), F.lit(0)) > 0
+        whole = V.read_object(F.col("body"), "struct<fields:string>")
+        return F.struct(doc.alias("doc"), F.when(doc.isNotNull() & untyped, whole["fields"]).alias("fields_text"))
+
+    read = F.get(F.transform(F.array(V.read_object(F.col("body"), PIECES_TYPE)), with_fields_text), 0)
+    stages.append([F.when(in_pieces, read).alias("_pieces")])
+    pieces = F.col("_pieces.doc")
     own = F.when(pieces.isNotNull(), F.struct(*[pieces[k].alias(k) for k in HEADER_KEYS]))
     stages.append(
         [F.coalesce(F.try_variant_get("_doc", "$", HEADER_TYPE), own).alias("_head")]
@@ -121,11 +129,6 @@ def _build_checks(lenient: bool, field_project: bool) -> list[list[Column]]:
             f"_arr_{a}") for a in FIELD_ARRAYS]
     )
     arr = {a: F.col(f"_arr_{a}") for a in FIELD_ARRAYS}
-    untyped = F.lit(False)
-    for a in FIELD_ARRAYS:
-        untyped = untyped | arr[a].isNull()
-    stages.append([F.when(pieces.isNotNull() & untyped, V.read_object(F.col("body"), "struct<fields:string>")["fields"])
-                   .alias("_fields_text")])
     any_typed = F.lit(False)
     for a in FIELD_ARRAYS:
         any_typed = any_typed | arr[a].isNotNull()
@@ -146,7 +149,7 @@ def _build_checks(lenient: bool, field_project: bool) -> list[list[Column]]:
                                                    V.kind(r)))
         )
     # Of a document read in pieces, the arrays that have another type or an explicit null.
-    fields_text = F.col("_fields_text")
+    fields_text = F.col("_pieces.fields_text")
     for a in FIELD_ARRAYS:
         bad = F.array_contains(F.json_object_keys(fields_text), a)
         if lenient:
