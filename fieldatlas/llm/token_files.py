@@ -36,10 +36,16 @@ BLOCK = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, offs
 
 def encode(values: np.ndarray) -> np.ndarray:
     """Values (unsigned, up to 64 bits) as Simple-8b words; each word takes as many as fit."""
-    values = np.asarray(values, np.uint64)
+    return encode_runs(values, np.array([len(values)]))[0]
+
+
+def encode_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of values as Simple-8b words, none of which crosses runs, and the index of each run's first word."""
+    values, ends = np.asarray(values, np.uint64), np.cumsum(lengths)
     n = len(values)
     if not n:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(len(lengths), np.int64)
+    room = np.repeat(ends, lengths) - np.arange(n)  # values left in the run
     take = np.zeros(n, np.int64)  # how many values a word that begins here takes; 0 for an escape
     choice = np.full(n, ESCAPE, np.uint64)
     for selector in range(len(COUNTS) - 1, -1, -1):
@@ -47,9 +53,7 @@ def encode(values: np.ndarray) -> np.ndarray:
         if count > n:
             break
         wide = np.concatenate([[0], np.cumsum(values >> np.uint64(60 // count) != 0)])
-        fits = np.flatnonzero(wide[count:] == wide[:-count])
-        if not len(fits):
-            break
+        fits = np.flatnonzero((wide[count:] == wide[:-count]) & (room[: n - count + 1] >= count))
         take[fits], choice[fits] = count, selector
     step, starts, at = np.maximum(take, 1).tolist(), [], 0
     while at < n:
@@ -67,7 +71,7 @@ def encode(values: np.ndarray) -> np.ndarray:
         count = COUNTS[int(selector)]
         for k in range(count):
             words[place[of]] |= values[starts[of] + k] << np.uint64(k * (60 // count))
-    return words
+    return words, np.append(place, len(words))[np.searchsorted(starts, ends - lengths)]
 
 
 def decode(words: np.ndarray) -> np.ndarray:
@@ -98,16 +102,15 @@ def _blocks(path: str, end_id: int, text: str, block_ids: int):
         encoder, held, size, number, part = shared_token_ids(path), [], 0, 0, 0
 
         def block():
-            coded = [encode(ids) for _, ids in held]
-            starts = np.cumsum([0, *map(len, coded)])[:-1]
-            return pd.DataFrame({"part": [part], "block": [number], "doc_ids": [[i for i, _ in held]],
-                                 "lengths": [[len(ids) for _, ids in held]], "offsets": [starts],
-                                 "words": [np.concatenate(coded).astype("<u8").tobytes()]})
+            lengths = np.array([len(ids) for _, ids in held])
+            words, offsets = encode_runs(np.concatenate([ids for _, ids in held]), lengths)
+            return pd.DataFrame({"part": [part], "block": [number], "doc_ids": [[i for i, _ in held]], "lengths": [lengths],
+                                 "offsets": [offsets], "words": [words.astype("<u8").tobytes()]})
 
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else part
-            for start in range(0, len(batch), 64):
-                rows = batch.iloc[start : start + 64]
+            for start in range(0, len(batch), 256):
+                rows = batch.iloc[start : start + 256]
                 texts = [t if isinstance(t, str) else "" for t in rows[text]]
                 for doc_id, ids in zip(rows["doc_id"], encoder(texts), strict=True):
                     held.append((doc_id, np.append(ids, np.uint32(end_id))))

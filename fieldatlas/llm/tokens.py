@@ -39,32 +39,39 @@ def pieces(text: str) -> list[str]:
 class TokenIds:
     """Encodes texts to arrays of unsigned 32-bit ids.  ``max_cached`` bounds the cache, not the result."""
 
-    def __init__(self, path: str, max_cached: int = 600_000):
+    def __init__(self, path: str, max_cached: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_cached = max_cached
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [pieces(text) if "\0" not in text else [text] for text in texts]
-        found = [list(map(self.known.get, parts)) for parts in cut]
-        new = {piece for parts, ids in zip(cut, found, strict=True) if None in ids
-               for piece, known in zip(parts, ids, strict=True) if known is None}
-        if new:
-            if len(self.known) + len(new) > self.max_cached:
-                self.known.clear()
-            fresh = self._encoded(list(new))
-            found = [[fresh[piece] if known is None else known for piece, known in zip(parts, ids, strict=True)]
-                     if None in ids else ids for parts, ids in zip(cut, found, strict=True)]
-            self.known.update(fresh)
-        return [np.frombuffer(b"".join(ids), "<u4") for ids in found]
-
-    def _encoded(self, words: list[str]) -> dict[str, bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(words, encoded, strict=True)}
+        # Texts with a token that the tokenizer looks for before it cuts are left to it.
+        cut = [None if "\0" in text or any(token in text for token in self.whole) else pieces(text) for text in texts]
+        distinct = set().union(*filter(None, cut))
+        new = distinct - self.known.keys()
+        if len(self.known) + len(new) > self.max_cached:
+            self.known.clear()
+            new = distinct
+        self._learn(list(new))
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4") if parts is None else
+                np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4") for text, parts in zip(texts, cut, strict=True)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes ``words``; those of a space and letters or digits as one text, which the tokenizer cuts between them."""
+        plain = [w for w in words if w[:1] == " " and w[1:].isalnum()]
+        other = [w for w in words if not (w[:1] == " " and w[1:].isalnum())]
+        for word, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+        if plain:
+            encoded = self.tokenizer.encode("".join(plain), add_special_tokens=False)
+            ids, ends = np.array(encoded.ids, "<u4").tobytes(), np.cumsum([len(w) for w in plain])
+            first = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
+            stops = (4 * np.searchsorted(first, ends)).tolist()
+            self.known.update(zip(plain, map(ids.__getitem__, map(slice, [0, *stops], stops)), strict=True))
 
 
 @lru_cache(maxsize=1)
