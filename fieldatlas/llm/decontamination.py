@@ -42,9 +42,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Templates:
-    """Turns texts into template tokens; each distinct word is looked at once."""
+    """Turns texts into template tokens; each distinct word is looked at once (see ``learn``)."""
 
-    def __init__(self, max_cached: int = 500_000):
+    def __init__(self, max_cached: int = 1_000_000):
         self.max_cached = max_cached
         self.forget()
 
@@ -53,6 +53,16 @@ class Templates:
         self.codes, self.kinds = np.zeros(0, np.uint64), np.zeros(0, np.int8)
         self.capital, self.stops = np.zeros(0, bool), np.zeros(0, bool)
 
+    def learn(self, texts: list[list[str]]) -> None:
+        """Looks at the new words of some texts' tokens."""
+        distinct = set().union(*texts)
+        new = distinct - self.numbers.keys()
+        if len(self.numbers) + len(new) > self.max_cached:
+            self.forget()
+            new = distinct
+        if new:
+            self._learn(list(new))
+
     def _learn(self, new: list[str]) -> None:
         bare = [w.strip(EDGES) or w for w in new]
         codes = pd.util.hash_array(np.array([w.lower() for w in bare], object), categorize=False)
@@ -63,18 +73,11 @@ class Templates:
         self.capital = np.concatenate([self.capital, [w[0].isupper() and not w.isupper() for w in bare]])
         self.stops = np.concatenate([self.stops, [w.rstrip("\"')]»")[-1:] in (".", "!", "?") for w in new]])
 
-    def windows(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
-        """The hashes of a text's windows, the kinds of its tokens, and the tokens."""
-        tokens = (text or "").split()
-        if len(self.numbers) > self.max_cached:
-            self.forget()
-        found = list(map(self.numbers.get, tokens))
-        if None in found:
-            self._learn(list({t for t, n in zip(tokens, found, strict=True) if n is None}))
-            found = list(map(self.numbers.get, tokens))
-        if not found:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int8), tokens
-        at = np.array(found)
+    def windows(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the windows of a text's tokens, all of them learned, and the tokens' kinds."""
+        if not tokens:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int8)
+        at = np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))
         codes, kinds, after = self.codes[at], self.kinds[at].copy(), np.ones(len(at), bool)
         after[1:] = self.stops[at[:-1]]
         number_before = np.concatenate([[False], kinds[:-1] == NUM])
@@ -91,7 +94,7 @@ class Templates:
         for i in range(width if len(few) else 0):
             literal[few] = _mixed(literal[few] * np.uint64(0x9E3779B97F4A7C15) + codes[few + i])
         template[few] = literal[few]
-        return template, kinds, tokens
+        return template, kinds
 
 
 def template_windows(texts: DataFrame, id_column: str, text: str = "text", wanted=None) -> DataFrame:
@@ -103,14 +106,18 @@ def template_windows(texts: DataFrame, id_column: str, text: str = "text", wante
         templates = Templates()
         for batch in batches:
             out = []
-            for key, value in zip(batch["id"], batch["text"], strict=True):
-                found, kinds, tokens = templates.windows(value)
-                keep = np.arange(len(found))
-                if wanted is not None:
-                    keep = np.flatnonzero(passes(wanted.value, found.view(np.int64)))
-                for i in keep.tolist():
-                    slots = [tokens[k].strip(EDGES) for k in range(i, min(i + WINDOW, len(tokens))) if kinds[k] != WORD]
-                    out.append((key, int(found[i].view(np.int64)), i, slots, len(found)))
+            for at in range(0, len(batch), 500):
+                some = batch.iloc[at : at + 500]
+                texts = [text.split() for text in some["text"]]
+                templates.learn(texts)
+                for key, tokens in zip(some["id"], texts, strict=True):
+                    found, kinds = templates.windows(tokens)
+                    keep = np.arange(len(found))
+                    if wanted is not None:
+                        keep = np.flatnonzero(passes(wanted.value, found.view(np.int64)))
+                    for i in keep.tolist():
+                        slots = [tokens[k].strip(EDGES) for k in range(i, min(i + WINDOW, len(tokens))) if kinds[k] != WORD]
+                        out.append((key, int(found[i].view(np.int64)), i, slots, len(found)))
             yield pd.DataFrame(out, columns=["id", "window", "place", "slots", "windows"])
 
     chosen = texts.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
