@@ -9,7 +9,7 @@ cells, and so on until the tables are empty.  The recovered digests are the sent
 that differ.  A bucket that can't be peeled is built again twice as wide with other cells,
 twice at most; digests that still hide behind each other are then compared directly.
 
-Buckets hold eight digests on average, so the work grows in proportion to the text.
+Buckets hold four digests at most on average, so the work grows in proportion to the text.
 Everything is Spark SQL expressions over one row.
 """
 
@@ -18,21 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PER_BUCKET, WIDTH = 8, 8
+PER_BUCKET, WIDTH = 4, 4
 ROW_SHIFTS = (16, 28, 40)  # the bits of a digest that choose its cell in each row
-LONG = 100  # characters; longer sentences are cut
-WORDS_PER_PIECE, CHARACTERS_PER_PIECE = 8, 32
+LONG = 200  # characters; longer sentences are cut
+WORDS_PER_PIECE, CHARACTERS_PER_PIECE = 16, 64
 ATTEMPTS, PEELS = 3, 10
 
 
 def _cut_by_words(part: Column) -> Column:
-    """Pieces of about eight words, each ending in a word whose hash says so."""
+    """Pieces of about 16 words, each ending in a word whose hash says so."""
     return F.split(F.array_join(F.transform(F.split(part, "(?<= )"), lambda word: F.when(
         F.pmod(F.xxhash64(word), F.lit(WORDS_PER_PIECE)) == 0, F.concat(word, F.lit("\n"))).otherwise(word)), ""), "\n")
 
 
 def _cut_by_characters(part: Column) -> Column:
-    """Pieces of about 32 characters, each ending in two characters whose hash says so."""
+    """Pieces of about 64 characters, each ending in two characters whose hash says so."""
     before = F.split(F.concat(F.lit(" "), part), "")
     return F.split(F.array_join(F.zip_with(F.split(part, ""), before, lambda own, last: F.when(
         F.pmod(F.xxhash64(last, own), F.lit(CHARACTERS_PER_PIECE)) == 0, F.concat(own, F.lit("\n"))).otherwise(own)),
@@ -46,7 +46,7 @@ def _cut_long(parts: Column, cut) -> Column:
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of the sentences of a text's paragraphs; none for null or blank texts.
 
-    Paragraphs end at line breaks.  Sentences of more than 100 characters are cut where their
+    Paragraphs end at line breaks.  Sentences of more than 200 characters are cut where their
     own words say so, and what is still longer, as text without spaces, where its characters
     do.  An edit therefore changes only the pieces around it, and the others stay recognisable.
     """
@@ -69,7 +69,7 @@ def _let(name: str, value: str, use: str) -> str:
 
 
 def _bits(n_digests: str) -> str:
-    """How many bits choose the bucket, for at most eight digests in a bucket on average."""
+    """How many bits choose the bucket, for at most four digests in a bucket on average."""
     return f"cast(ceil(log2(greatest({n_digests} / {PER_BUCKET}, 1))) as int)"
 
 

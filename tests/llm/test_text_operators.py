@@ -16,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fieldatlas.llm import (
@@ -32,6 +33,7 @@ from fieldatlas.llm import (
 )
 from fieldatlas.llm.tokens import TokenIds, tokenizer_path
 
+
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, spans string, n string"
 WORDS = "river stone window garden letter summer bridge market silver winter forest candle harbor mirror".split()
 
@@ -154,10 +156,24 @@ def test_simple8b_round_trip():
         values >>= draw.integers(0, 64, len(values) if k % 2 else 1).astype(np.uint64)
         values[: k % 3] = 2**64 - 1
         assert (token_files.decode(token_files.encode(values)) == values).all()
+        cuts = np.sort(draw.integers(0, len(values) + 1, 4))
+        lengths = np.diff([0, *cuts, len(values)])
+        words, first = token_files.encode_runs(values, lengths)
+        for a, b, run in zip(first, [*first[1:], len(words)], np.split(values, cuts), strict=True):
+            assert (token_files.decode(words[a:b]) == run).all()
+
+
+def test_ids_do_not_depend_on_the_cache(docs, tokenizer):
+    plain_encoder, held = Tokenizer.from_file(tokenizer), [t or "" for t in texts()] + ["a  b", " ", "it's 5kg<|endoftext|> x", "x\n  y é. ,é z_z"]
+    for limit in (50, 10**6):
+        encoder = TokenIds(tokenizer, limit)
+        for at in range(0, len(held), 7):
+            for text, ids in zip(held[at : at + 7], encoder(held[at : at + 7]), strict=True):
+                assert ids.tolist() == plain_encoder.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_and_packing(spark, docs, tokenizer, tmp_path):
-    encoder, wanted, start = TokenIds(tokenizer).tokenizer, {}, 0
+    encoder, wanted, start = Tokenizer.from_file(tokenizer), {}, 0
     token_files.write_token_files(docs, f"{tmp_path}/ids", tokenizer, block_ids=3000)
     ids = {i: encoder.encode(t, add_special_tokens=False).ids for i, t in plain(docs).items()}
     for i in sorted(ids):
