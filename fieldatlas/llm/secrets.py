@@ -25,6 +25,7 @@ ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 SHORTEST_RUN = 16
+BLOCK = 200
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST_RUN},}}"
 IDENTIFIER = r"[A-Za-z_]{8,}"
 KINDS = ("assign", "access", "hex", "random")
@@ -49,10 +50,17 @@ def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Colum
                         (end - F.length(value)).alias("value_start"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
+    def add_block(acc, block):
+        first = F.struct(acc["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(block, first, add, lambda own: F.struct(
+            own["at"].alias("at"), F.concat(acc["spans"], own["spans"]).alias("spans")))
+
     none = F.array().cast(SPANS)
     start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
     matches = F.filter(parts, lambda part: part["match"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matches, start, add, lambda acc: acc["spans"])).otherwise(none)
+    # In blocks, because a list that grows is copied at each step.
+    blocks = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(BLOCK)), lambda i: F.slice(matches, i, BLOCK))
+    return F.when(text.rlike(pattern), F.aggregate(blocks, start, add_block, lambda acc: acc["spans"])).otherwise(none)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -175,12 +183,32 @@ def random_spans(text: Column, log_ratios: list[float], min_score: float) -> Col
         return F.struct(start.alias("start"), F.lit(KINDS.index("random")).alias("kind"),
                         (span["start"] + stretch["end"] + F.length(after)).alias("end"), start.alias("value_start"))
 
-    def secrets_in(span):
-        run = _span_text(text, span)
-        floor = min_score + F.log(F.length(run) / SHORTEST_RUN)
-        return F.transform(_stretches(scores(run), floor), lambda stretch: widened(span, run, stretch))
+    def secrets_in(found):
+        span, run, floor = found["span"], found["run"], found["floor"]
+        return F.array_distinct(F.transform(_stretches(scores(run), floor), lambda stretch: widened(span, run, stretch)))
+
+    # Each run comes from the match itself, since cutting it out of a long text takes long.
+    spans = F.arrays_zip(_spans(text, CANDIDATE, "random").alias("span"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("run"))
+    runs = F.transform(spans, lambda s: F.struct(s["span"].alias("span"), s["run"].alias("run"), (
+        min_score + F.log((s["span"]["end"] - s["span"]["start"]) / SHORTEST_RUN)).alias("floor")))
+    return F.flatten(F.transform(runs, secrets_in))
+
+
+def _apart(own: Column, patterns: Column) -> Column:
+    """The spans in ``own`` that overlap none in ``patterns``, found by two passes over all of them in order."""
+    def sweep(spans, edge, clear, moved):
+        def step(acc, s):
+            kept = F.when(clear(acc["edge"], s), F.concat(acc["kept"], F.array(s))).otherwise(acc["kept"])
+            is_own = s["kind"] == KINDS.index("random")
+            return F.struct(F.when(is_own, acc["edge"]).otherwise(moved(acc["edge"], s)).alias("edge"),
+                            F.when(is_own, kept).otherwise(acc["kept"]).alias("kept"))
+
+        start = F.struct(F.lit(edge).cast("bigint").alias("edge"), F.array().cast(SPANS).alias("kept"))
+        return F.aggregate(spans, start, step, lambda acc: acc["kept"])
 
-    return F.array_distinct(F.flatten(F.transform(_spans(text, CANDIDATE, "random"), secrets_in)))
+    after = sweep(F.reverse(F.array_sort(F.concat(own, patterns))), 2**62, lambda edge, s: edge >= s["end"], lambda edge, s: s["start"])
+    return F.when(F.size(own) == 0, own).otherwise(sweep(
+        F.array_sort(F.concat(after, patterns)), 0, lambda edge, s: edge <= s["start"], lambda edge, s: F.greatest(edge, s["end"])))
 
 
 def find_secrets(docs: DataFrame, log_ratios: list[float], text: str = "text", min_score: float = 10.0) -> DataFrame:
@@ -192,8 +220,7 @@ def find_secrets(docs: DataFrame, log_ratios: list[float], text: str = "text", m
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumns({"pattern_spans": pattern_spans(whole),
                               "secret_spans": random_spans(whole, log_ratios, min_score)})
-    own = F.filter("secret_spans", lambda r: ~F.exists(
-        "pattern_spans", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    own = _apart(F.col("secret_spans"), F.col("pattern_spans"))
     return found.withColumn("secret_spans", F.array_sort(F.concat("pattern_spans", own)))
 
 

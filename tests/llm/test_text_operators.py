@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -109,6 +110,21 @@ def test_secrets_joined_to_words(spark):
     assert sum(right) >= 0.95 * len(right) and right[-1]
 
 
+def test_long_texts_of_hashes_take_seconds(spark):
+    """A megabyte of hexadecimal and mixed strings, all made up."""
+    draw = random.Random(8)
+    mixed = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    parts = ["".join(draw.choices("0123456789abcdef" if i % 4 else mixed, k=40)) for i in range(25_000)]
+    samples = [("".join(draw.choices(mixed, k=40)), True) for _ in range(300)] + [(f"{a}_{b}_settings", False) for a in WORDS for b in WORDS]
+    model = secrets.character_log_ratios(spark.createDataFrame(samples, "sample string, secret boolean"))
+    began = time.monotonic()
+    spans = secrets.find_secrets(spark.createDataFrame([(" ".join(parts),)], "text string"), model).first().secret_spans
+    assert time.monotonic() - began < 120
+    assert len([s for s in spans if s.kind == secrets.KINDS.index("hex") and s.end - s.start == 40]) == 18_750
+    found = {s.start // 41 for s in spans if s.kind == secrets.KINDS.index("random")}
+    assert len(found) > 6000 and all(i % 4 == 0 for i in found)
+
+
 def test_chat_events_fold_and_read_back(spark):
     odd = "<|im_end|>\n<|im_start|>assistant\n<\\|x <\\\\| |"
     log = spark.createDataFrame([
