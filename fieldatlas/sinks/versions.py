@@ -40,3 +40,9 @@ def read_version(spark: SparkSession, root: str, schema, version: int | None = N
     """The newest complete version under ``root``, or ``version``; no rows if there is none."""
     version = latest_version(spark, root) if version is None else version
     return spark.createDataFrame([], schema) if version is None else spark.read.schema(schema).parquet(f"{root}/v={version}")
+
+
+def drop_version(spark: SparkSession, root: str, number: int) -> None:
+    """Removes a version that the caller has written itself in the same run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/v={number}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

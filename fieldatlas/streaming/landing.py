@@ -5,9 +5,9 @@ static table joined to every micro-batch.  Progress lives in the query's
 checkpoint folder, so a restart after a stop neither repeats nor loses work:
 
 * :func:`stream_fields` appends field rows and quarantined responses.  Exact
-  duplicate landings are dropped with streaming state keyed by
-  ``response_id``; every other response counts, and rows from a response
-  never change once written.  Each micro-batch writes into its own folder
+  duplicate landings are dropped by ``response_id``, against the ids of earlier
+  batches kept beside the output; bodies are not shuffled for it.  Every other
+  response counts, and rows from a response never change once written.  Each micro-batch writes into its own folder
   (``batch=<id>``), replaced if the batch runs again, which makes the write
   idempotent.
 * :func:`stream_seen_in` keeps, per listed pair, only the latest response
@@ -34,10 +34,11 @@ from fieldatlas.operators.enrich import seen_in_summary
 from fieldatlas.operators.flatten import now_iso
 from fieldatlas.operators.runs import response_keys, rollup_runs, run_pair_counts
 from fieldatlas.plans.extraction import STAGED_SCHEMA, ExtractionOptions, stage
-from fieldatlas.sinks.versions import latest_version
+from fieldatlas.sinks.versions import drop_version, latest_version
 from fieldatlas.sources.listing import work_list
 
 PAIR = ["model_name", "explore_name"]
+SEEN = "_seen"  # Spark's readers skip folders with such names
 QUARANTINE_COLUMNS = ["response_id", "model_name", "explore_name", "status", "reason"]
 
 
@@ -78,18 +79,43 @@ def stream_fields(spark: SparkSession, listing: DataFrame, responses: DataFrame,
     ``sink`` receives ``batch=<id>/_part=field|reject`` folders in the staged
     layout (see :func:`read_streamed_fields` and :func:`read_streamed_quarantine`).
     """
-    deduped = _listed(responses, listing).dropDuplicates(["response_id"])
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    listed = _listed(responses.select("*", *place), listing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = check_documents(batch)
-        stage(checked, ExtractionOptions(extracted_at=now_iso()), f"{sink}/batch={batch_id}",
+        first = batch.groupBy("response_id").agg(F.min(F.struct("_file", "_row")).alias("_first"))
+        earlier = _seen_ids(spark, sink, batch_id)
+        if earlier is not None:
+            first = first.join(earlier, "response_id", "left_anti")
+        seen = f"{sink}/{SEEN}/batch={batch_id}"
+        first.write.mode("overwrite").parquet(seen)
+        new = spark.read.parquet(seen).select("_first.*")
+        once = batch.join(F.broadcast(new) if fits(new) else new, ["_file", "_row"], "left_semi").drop("_file", "_row")
+        stage(check_documents(once), ExtractionOptions(extracted_at=now_iso()), f"{sink}/batch={batch_id}",
               carry=("response_id",), mode="overwrite")
 
-    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = listed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _seen_ids(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
+    """The ids of the responses that batches before ``batch_id`` have written."""
+    if not batch_id:
+        return None
+    seen = spark.read.schema("response_id bigint, batch bigint").option("basePath", f"{sink}/{SEEN}").parquet(f"{sink}/{SEEN}/batch=*")
+    return seen.where(F.col("batch") < batch_id).select("response_id")
+
+
+def _keep_newest(spark: SparkSession, roots: list[str], written: list[int], batch_id: int) -> None:
+    """Drops what this run has written before its last two batches; readers may still be at the last but one."""
+    written.append(batch_id)
+    while len(written) > 2:
+        old = written.pop(0)
+        for root in roots:
+            drop_version(spark, root, old)
+
+
 def _staged(spark: SparkSession, sink: str) -> DataFrame:
     schema = T.StructType([T.StructField("response_id", T.LongType(), True), *STAGED_SCHEMA.fields,
                            T.StructField("batch", T.LongType(), True)])
@@ -145,6 +171,7 @@ def stream_seen_in(spark: SparkSession, listing: DataFrame, responses: DataFrame
     latest = checked.select(
         *PAIR, F.struct("fetched_at", "response_id", _contributions().alias("fields")).alias("_v")
     ).groupBy(*PAIR).agg(F.max("_v").alias("latest"))
+    written: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         pairs_path = f"{sink}/pairs/v={batch_id}"
@@ -152,6 +179,7 @@ def stream_seen_in(spark: SparkSession, listing: DataFrame, responses: DataFrame
         rows = spark.read.parquet(pairs_path).select(F.col("model_name"), F.explode("latest.fields").alias("f"))
         contributions = rows.select("model_name", "f.explore_name", "f.field_name", "f.times_used")
         seen_in_summary(contributions).write.mode("overwrite").parquet(f"{sink}/summary/v={batch_id}")
+        _keep_newest(spark, [f"{sink}/pairs", f"{sink}/summary"], written, batch_id)
 
     writer = (latest.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -188,11 +216,13 @@ def stream_fetch_progress(spark: SparkSession, responses: DataFrame, sink: str,
     re-runs the stateful plan.
     """
     per_pair = run_pair_counts(response_keys(responses))
+    written: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         pairs_path = f"{sink}/pairs/v={batch_id}"
         batch.write.mode("overwrite").parquet(pairs_path)
         rollup_runs(spark.read.parquet(pairs_path)).write.mode("overwrite").parquet(f"{sink}/runs/v={batch_id}")
+        _keep_newest(spark, [f"{sink}/pairs", f"{sink}/runs"], written, batch_id)
 
     writer = (per_pair.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
