@@ -29,6 +29,7 @@ from fieldatlas.llm.tokens import shared_token_ids, tokenizer_path
 from fieldatlas.session import scratch_dir
 
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
+LARGEST = np.array([(1 << 60 // count) - 1 for count in COUNTS], np.uint64)
 ESCAPE = 15
 BLOCK_IDS = 200_000
 BLOCK = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, offsets array<bigint>, words binary"
@@ -45,22 +46,26 @@ def encode_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     n = len(values)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(lengths), np.int64)
-    room = np.repeat(ends, lengths) - np.arange(n)  # values left in the run
-    take = np.zeros(n, np.int64)  # how many values a word that begins here takes; 0 for an escape
-    choice = np.full(n, ESCAPE, np.uint64)
+    longest = min(COUNTS[0], n)
+    room = np.minimum(np.repeat(ends, lengths) - np.arange(n), longest).astype(np.uint8)  # values left in the run
+    need = np.searchsorted(LARGEST, values).astype(np.uint8)  # the narrowest selector for each value
+    choice, widest, count = np.full(n, ESCAPE, np.uint8), need, 1
     for selector in range(len(COUNTS) - 1, -1, -1):
-        count = COUNTS[selector]
-        if count > n:
+        if COUNTS[selector] > longest:
             break
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(60 // count) != 0)])
-        fits = np.flatnonzero((wide[count:] == wide[:-count]) & (room[: n - count + 1] >= count))
-        take[fits], choice[fits] = count, selector
-    step, starts, at = np.maximum(take, 1).tolist(), [], 0
+        while count < COUNTS[selector]:
+            widest, count = np.maximum(widest[:-1], need[count:]), count + 1
+        fits = (widest <= selector) & (room[: n - count + 1] >= count)
+        if not fits.any():
+            break
+        choice[: n - count + 1][fits] = selector
+    take = np.array([*COUNTS, 0, 1], np.int64)[choice]
+    step, starts, at = take.tolist(), [], 0
     while at < n:
         starts.append(at)
         at += step[at]
     starts = np.array(starts)
-    chosen = choice[starts]
+    chosen = choice[starts].astype(np.uint64)
     escaped = chosen == ESCAPE
     place = np.arange(len(starts)) + np.cumsum(escaped) - escaped
     words = np.zeros(len(starts) + int(escaped.sum()), np.uint64)

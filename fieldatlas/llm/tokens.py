@@ -45,6 +45,9 @@ class TokenIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.whole = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each id; a token has a letter for each
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.max_cached = max_cached
         self.known: dict[str, bytes] = {}
 
@@ -52,7 +55,7 @@ class TokenIds:
         # Texts with a token that the tokenizer looks for before it cuts are left to it.
         cut = [None if "\0" in text or any(token in text for token in self.whole) else pieces(text) for text in texts]
         distinct = set().union(*filter(None, cut))
-        new = distinct - self.known.keys()
+        new = distinct.difference(self.known)
         if len(self.known) + len(new) > self.max_cached:
             self.known.clear()
             new = distinct
@@ -61,17 +64,16 @@ class TokenIds:
                 np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4") for text, parts in zip(texts, cut, strict=True)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encodes ``words``; those of a space and letters or digits as one text, which the tokenizer cuts between them."""
-        plain = [w for w in words if w[:1] == " " and w[1:].isalnum()]
-        other = [w for w in words if not (w[:1] == " " and w[1:].isalnum())]
-        for word, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+        """Encodes ``words``; those that begin with a space as one text, which the tokenizer cuts before each of them."""
+        joined = [w for w in words if w[:1] == " " and not w[1:2].isspace() and len(w) > 1]
+        other = set(words).difference(joined)
+        for word, encoded in zip(other, self.tokenizer.encode_batch_fast(list(other), add_special_tokens=False), strict=True):
             self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        if plain:
-            encoded = self.tokenizer.encode("".join(plain), add_special_tokens=False)
-            ids, ends = np.array(encoded.ids, "<u4").tobytes(), np.cumsum([len(w) for w in plain])
-            first = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
-            stops = (4 * np.searchsorted(first, ends)).tolist()
-            self.known.update(zip(plain, map(ids.__getitem__, map(slice, [0, *stops], stops)), strict=True))
+        if joined:
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum([len(w) if w.isascii() else len(w.encode()) for w in joined])
+            stops = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
+            self.known.update(zip(joined, map(ids.tobytes().__getitem__, map(slice, [0, *stops], stops)), strict=False))
 
 
 @lru_cache(maxsize=1)
