@@ -56,7 +56,7 @@ class Templates:
     def learn(self, texts: list[list[str]]) -> None:
         """Looks at the new words of some texts' tokens."""
         distinct = set().union(*texts)
-        new = distinct - self.numbers.keys()
+        new = distinct.difference(self.numbers)
         if len(self.numbers) + len(new) > self.max_cached:
             self.forget()
             new = distinct
