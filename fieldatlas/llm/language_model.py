@@ -1,15 +1,16 @@
 """Scores texts by how well a model of the corpus predicts them.
 
-The model is prediction by partial matching over bytes: a trie of contexts of up to three
-symbols holds how often each symbol follows.  A symbol that a context hasn't seen costs an
-escape to the next shorter context, where symbols already ruled out no longer count.
-Escapes are as likely as the context has distinct followers.  Beside it a plain model of
-word counts gives a base score.
-
-Counts come from all training texts.  They are added up in tasks and then by shuffles.  The
-trie has at most 64**4 entries whatever the corpus, so every task can hold it.  The word
-counts grow with the corpus: only the most frequent words are sent to all tasks, and the
-others are joined.
+The model is prediction by partial matching over a trie of byte contexts.  Contexts of two
+bytes cover all 256 byte values and fit in every task.  Longer contexts grow with the corpus:
+where a word begins, the three words before it and the gaps between them are looked up, and
+one edge of the trie holds the gap and the whole next word.  What a context hasn't seen costs
+an escape: from three words to the word alone, from there to its bytes, and among bytes to
+shorter contexts, where symbols already ruled out no longer count.
+
+Counts come from all training texts.  Texts are put together in blocks.  A block counts its own
+words and contexts first, then sends each of them once, as a hash, to the bucket that adds up
+all blocks.  Buckets send the totals back.  Their number grows with the texts, so no task
+holds more than its share, however frequent a word or passage is.
 
 Letters A-Z count as lower case, and null texts as empty.
 """
@@ -20,102 +21,160 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.llm.learning import fold
-from fieldatlas.llm.shingles import word_hashes
+from fieldatlas.llm.shingles import hash_words, mixed
 from fieldatlas.llm.tables import read_table, staged
 
-SYMBOLS = 64  # 0 ends a text, 1 to 62 are the most frequent bytes, 63 is any other byte
-OTHER = SYMBOLS - 1
-BATCH = 4_000_000
-END_WORD = np.uint64(0)
+SYMBOLS = 256
+END = 255  # ends each text and stands before it; no byte of UTF-8 has this value
+BLOCK_BYTES = 2_000_000
+WORDS_BEFORE = 3
+WORD, CONTEXT, FOLLOWED = range(3)  # what is counted: a word, a context, a context with the word after it
+COUNTS = "kind int, bucket bigint, block bigint, size bigint, items binary, n binary"
 
 
-def _words(text: str | None) -> np.ndarray:
-    """The hashes of a text's words, then the end."""
-    return np.append(word_hashes(text or ""), END_WORD)
+def _joined(texts: list[str | None]) -> np.ndarray:
+    """The bytes of all texts in a row, each with an end."""
+    return np.frombuffer(b"".join((t or "").encode("utf-8", "surrogatepass").lower() + b"\xff" for t in texts), np.uint8)
 
 
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+def _byte_contexts(data: np.ndarray) -> np.ndarray:
+    """For each byte: the two before it in its text and its own, as one number."""
+    own = np.concatenate([np.full(2, END, np.uint32), data])
+    return np.where(own[1:-1] == END, END, own[:-2]) << np.uint32(16) | own[1:-1] << np.uint32(8) | own[2:]
 
 
-def word_and_byte_counts(texts: DataFrame) -> DataFrame:
-    """``kind, item, n``: how often words (by hash) and bytes occur in column ``text``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size, of_bytes = [], 0, np.zeros(256, np.int64)
+class Words:
+    """The words of joined texts, ends included: their hashes, contexts and places."""
 
-        def counted():
-            items, n = np.unique(np.concatenate(held), return_counts=True)
-            return pd.DataFrame({"kind": "word", "item": items.view(np.int64), "n": n})
+    def __init__(self, data: np.ndarray):
+        ends_text = data == END
+        inside = ~np.isin(data, np.array([9, 10, 11, 12, 13, 32], np.uint8))
+        before = np.concatenate([[True], ~inside[:-1] | ends_text[:-1]])
+        after = np.concatenate([~inside[1:] | ends_text[1:], [True]])
+        self.start = np.flatnonzero(inside & (before | ends_text))
+        self.end = np.flatnonzero(inside & (after | ends_text)) + 1
+        self.gap_start = np.concatenate([[0], self.end[:-1]])
+        last = np.flatnonzero(ends_text[self.start])
+        self.first = np.concatenate([[0], last[:-1] + 1])  # each text's first word
+        self.sizes = last - self.first + 1
+        words = hash_words(data, inside, self.end - self.start)
+        gaps = self.start - self.gap_start
+        pieces = words.copy()
+        pieces[gaps > 0] ^= hash_words(data, ~inside, gaps[gaps > 0])
+        place = np.arange(len(words)) - np.repeat(self.first, self.sizes)
+        context = np.full(len(words), WORDS_BEFORE, np.uint64)
+        for back in range(WORDS_BEFORE, 0, -1):
+            earlier = np.concatenate([np.zeros(back, np.uint64), pieces])[: len(words)]
+            context = _chained(context, np.where(place >= back, earlier, 0))
+        self.items = {WORD: words, CONTEXT: context, FOLLOWED: _chained(context, pieces)}
 
-        for batch in batches:
-            for text in batch["text"]:
-                held.append(_words(text))
-                size += len(held[-1])
-                of_bytes += np.bincount(_bytes(text), minlength=256)
-                if size > BATCH:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
-        yield pd.DataFrame({"kind": "byte", "item": np.arange(256), "n": of_bytes})
 
-    found = texts.mapInPandas(run, "kind string, item bigint, n bigint")
-    return found.groupBy("kind", "item").agg(F.sum("n").alias("n"))
+def _chained(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return mixed(hashes * np.uint64(0xD6E8FEB86659FD93) + more.astype(np.uint64))
 
 
-def alphabet(byte_counts: dict[int, int]) -> np.ndarray:
-    """The symbol of each byte."""
-    symbols = np.full(256, OTHER, np.uint32)
-    frequent = sorted((b for b, n in byte_counts.items() if n), key=lambda b: (-byte_counts[b], b))[: OTHER - 1]
-    symbols[frequent] = np.arange(1, len(frequent) + 1)
-    return symbols
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
-def _contexts(text: str | None, symbols: np.ndarray) -> np.ndarray:
-    """For each byte and the end: the three symbols before it and its own, as one number."""
-    own = np.zeros(len(data := _bytes(text)) + 4, np.uint32)
-    own[3:-1] = symbols[data]
-    return own[:-3] << 18 | own[1:-2] << 12 | own[2:-1] << 6 | own[3:]
+def _wide(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // size}").astype(np.int64)
 
 
-def context_counts(texts: DataFrame, symbols: np.ndarray) -> DataFrame:
-    """``context, n``: how often each symbol follows each context of three."""
+def text_blocks(rows: DataFrame) -> DataFrame:
+    """Rows of ``doc_id`` (a string), ``text, asked, learned`` in blocks of about ``BLOCK_BYTES``."""
+    names = ["doc_id", "text", "asked", "learned"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, held, size = np.zeros(SYMBOLS**4, np.uint32), [], 0
+        held, size = [], 0
+
+        def block():
+            return pd.DataFrame([[*map(list, zip(*held, strict=True)), size]], columns=[*names, "size"])
+
         for batch in batches:
-            for text in batch["text"]:
-                held.append(_contexts(text, symbols))
-                size += len(held[-1])
-                if size > BATCH:
-                    total += np.bincount(np.concatenate(held), minlength=SYMBOLS**4).astype(np.uint32)
+            for row in batch[names].itertuples(index=False, name=None):
+                held.append(row)
+                size += len(row[1] or "") + 1
+                if size >= BLOCK_BYTES:
+                    yield block()
                     held, size = [], 0
         if held:
-            total += np.bincount(np.concatenate(held), minlength=SYMBOLS**4).astype(np.uint32)
+            yield block()
+
+    blocks = rows.select(names).mapInPandas(
+        run, "doc_id array<string>, text array<string>, asked array<boolean>, learned array<boolean>, size bigint")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def block_counts(blocks: DataFrame, bucket_bits: int) -> DataFrame:
+    """Each block's distinct items by bucket, in order, and how often its learned texts hold them."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        edges = np.arange(1, 2**bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits) if bucket_bits else []
+        for batch in batches:
+            for block, texts, learned in zip(batch["block"], batch["text"], batch["learned"], strict=True):
+                words, out = Words(_joined(texts)), []
+                weights = np.repeat(np.asarray(learned, bool), words.sizes)
+                for kind, hashes in words.items.items():
+                    items, place = np.unique(hashes, return_inverse=True)
+                    n = np.bincount(place, weights, len(items)).astype(np.int64)
+                    cuts = [0, *np.searchsorted(items, edges), len(items)]
+                    out += [(kind, bucket, block, b - a, items[a:b].tobytes(), _narrow(n[a:b]).tobytes())
+                            for bucket, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                yield pd.DataFrame(out, columns=["kind", "bucket", "block", "size", "items", "n"])
+
+    return blocks.select("block", "text", "learned").mapInPandas(run, COUNTS)
+
+
+def total_counts(counts: DataFrame) -> DataFrame:
+    """The same rows with the counts of all blocks; ``total`` and ``known`` add up to a kind's occurrences and items."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        _, place = np.unique(np.frombuffer(b"".join(rows["items"]), np.uint64), return_inverse=True)
+        own = np.concatenate([_wide(n, size) for n, size in zip(rows["n"], rows["size"], strict=True)])
+        n = np.bincount(place, own).astype(np.int64)
+        parts = np.split(n[place], np.cumsum(rows["size"])[:-1])
+        first = np.arange(len(rows)) == 0
+        return rows[["kind", "bucket", "block", "size"]].assign(
+            n=[_narrow(p).tobytes() for p in parts], total=first * n.sum(), known=first * (n > 0).sum())
+
+    return counts.groupBy("kind", "bucket").applyInPandas(
+        run, "kind int, bucket bigint, block bigint, size bigint, n binary, total bigint, known bigint")
+
+
+def context_counts(blocks: DataFrame) -> DataFrame:
+    """``context, n``: how often each byte follows each two bytes in the learned texts."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SYMBOLS**3, np.int64)
+        for batch in batches:
+            for texts, learned in zip(batch["text"], batch["learned"], strict=True):
+                data = _joined([t for t, is_learned in zip(texts, learned, strict=True) if is_learned])
+                seen, n = np.unique(_byte_contexts(data), return_counts=True)
+                total[seen] += n
         seen = np.flatnonzero(total)
-        yield pd.DataFrame({"context": seen, "n": total[seen].astype(np.int64)})
+        yield pd.DataFrame({"context": seen, "n": total[seen]})
 
-    return texts.mapInPandas(run, "context bigint, n bigint").groupBy("context").agg(F.sum("n").alias("n"))
+    found = blocks.select("text", "learned").mapInPandas(run, "context bigint, n bigint")
+    return found.groupBy("context").agg(F.sum("n").alias("n"))
 
 
 def log_chances(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 of each symbol's chance after each context of three, for all 64**4 of them."""
-    longest = np.zeros(SYMBOLS**4, np.float32)
+    """log10 of each byte's chance after each two bytes, for all 256**3 of them."""
+    longest = np.zeros(SYMBOLS**3, np.float32)
     longest[contexts] = counts
     levels = [longest.reshape(-1, SYMBOLS)]
     while len(levels[0]) > 1:
         levels.insert(0, levels[0].reshape(SYMBOLS, -1, SYMBOLS).sum(0))
     levels[0] = levels[0] + 1  # without any context every symbol has been seen
     rest = None  # chances after an escape from a context, by that context
-    for order in range(3):
-        rest = _after_escape(levels[order], levels[order + 1], rest)
-    out = levels[3]
-    for at in range(0, len(out), SYMBOLS**2):
-        part = slice(at, at + SYMBOLS**2)
-        out[part] = np.log10(_blended(levels[3][part], rest[part]))
+    for shorter, longer in zip(levels, levels[1:], strict=False):
+        rest = _after_escape(shorter, longer, rest)
+    out = levels[-1]
+    for at in range(0, len(out), 1024):
+        part = slice(at, at + 1024)
+        out[part] = np.log10(_blended(out[part], rest[part]))
     return out.ravel()
 
 
@@ -140,60 +199,58 @@ def _after_escape(shorter: np.ndarray, longer: np.ndarray, rest: np.ndarray | No
     return np.maximum(out, 1e-12)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = 300_000) -> DataFrame:
-    """Scores ``docs`` (doc_id, text) by what ``training`` (text) holds.
+def score_texts(docs: DataFrame, training: DataFrame | Column, bucket_words: int = 2_000_000) -> DataFrame:
+    """Scores ``docs`` (doc_id, text) by what ``training`` holds: texts, or a condition on ``docs``.
 
     Gives ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.  Tokens are words and
     one end.  ``base_score`` adds log10((c + 1) / (N + V + 1)) over tokens; ``score`` is the log10
-    probability of the text's bytes and end under the context model.  ``frequent_words`` bounds
-    what is sent to every task; it doesn't change the result.
+    probability of the text and its end under the context model.  ``bucket_words`` is about how
+    many distinct words or contexts a task adds up at once; it doesn't change the result.
     """
     spark = docs.sparkSession
-    counts = staged(word_and_byte_counts(training), "counts")
-    words = counts.where("kind = 'word'").select(F.col("item").alias("word"), "n")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    symbols = alphabet({r["item"]: r["n"] for r in counts.where("kind = 'byte'").collect()})
-    contexts = context_counts(training, symbols).toPandas()
-    top = words.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas()
-    known, known_n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.float64)
-    order = np.argsort(known)
-    complete = len(top) == distinct
-    model = spark.sparkContext.broadcast((
-        known[order], np.log10(known_n + 1)[order],
-        log_chances(contexts["context"].to_numpy(np.int64), contexts["n"].to_numpy(np.float32))))
-    other_byte = -np.log10(256 - OTHER + 1)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, gain, chances = model.value
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                own = _words(text).view(np.int64)
-                at = np.minimum(np.searchsorted(frequent, own), max(len(frequent) - 1, 0))
-                found = frequent[at] == own if len(frequent) else np.zeros(len(own), bool)
-                follows = _contexts(text, symbols)
-                score = chances[follows].sum(dtype=np.float64) + other_byte * (follows % SYMBOLS == OTHER).sum()
-                out.append((doc_id, len(own), int(found.sum()), gain[at[found]].sum() if len(frequent) else 0.0,
-                            score, None if complete else own[~found]))
-            yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_known", "gain", "score", "rare"]).astype(
-                {"doc_id": "Int64"})
-
-    scored = docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id bigint, n_tokens bigint, n_known bigint, gain double, score double, rare array<bigint>")
-    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_gain")))
-    all_tokens = F.lit(int(tokens)).cast("bigint")
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        all_tokens.alias("train_tokens"),
-        (F.col("gain") + F.coalesce("more_gain", F.lit(0.0))
-         - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"), "score")
+    learned = F.coalesce(training, F.lit(False)) if isinstance(training, Column) else F.lit(False)
+    rows = docs.select(F.col("doc_id").cast("string"), "text", F.lit(True).alias("asked"), learned.alias("learned"))
+    if isinstance(training, DataFrame):
+        rows = rows.unionAll(training.select(F.lit(None), "text", F.lit(False), F.lit(True)))
+    blocks = staged(text_blocks(rows), "blocks")
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    bits = max(0, int(np.ceil(np.log2(max(size / 6 / bucket_words, 1)))))
+    counts = staged(total_counts(block_counts(blocks, bits)), "counts")
+    tokens, distinct = counts.where(F.col("kind") == WORD).agg(
+        F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
+    contexts = context_counts(blocks).toPandas()
+    of_bytes = spark.sparkContext.broadcast(
+        log_chances(contexts["context"].to_numpy(np.int64), contexts["n"].to_numpy(np.float32)))
+    all_words, new_word = np.log10(max(tokens + distinct, 1)), np.log10(max(distinct, 1))
+
+    def run(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        data = _joined(block["text"][0])
+        words = Words(data)
+        found, n = found.sort_values(["kind", "bucket"]), {}
+        for kind, hashes in words.items.items():
+            of_kind = found[found["kind"] == kind]
+            totals = np.concatenate([_wide(c, size) for c, size in zip(of_kind["n"], of_kind["size"], strict=True)])
+            n[kind] = totals[np.unique(hashes, return_inverse=True)[1]]
+        spelt = np.concatenate([[0], np.cumsum(of_bytes.value[_byte_contexts(data)], dtype=np.float64)])
+        gap, letters = spelt[words.start] - spelt[words.gap_start], spelt[words.end] - spelt[words.start]
+        alone = gap - all_words + np.where(n[WORD] > 0, np.log10(np.maximum(n[WORD], 1)), new_word + letters)
+        score = np.where(n[FOLLOWED] > 0, np.log10(np.maximum(n[FOLLOWED], 1)), alone) - np.log10(n[CONTEXT] + 1)
+        out = pd.DataFrame({
+            "doc_id": block["doc_id"][0],
+            "n_tokens": words.sizes, "n_known": np.add.reduceat((n[WORD] > 0).astype(np.int64), words.first),
+            "train_tokens": tokens,
+            "base_score": np.add.reduceat(np.log10(n[WORD] + 1), words.first) - words.sizes * np.log10(tokens + distinct + 1),
+            "score": np.add.reduceat(score, words.first)})
+        return out[np.asarray(block["asked"][0], bool)]
+
+    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
+        run, "doc_id string, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents scored by a model of six folds in seven; the last is held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = score_texts(docs, docs.where(fold("doc_id", 7) != 2).select("text"))
+    scored = score_texts(docs, fold("doc_id", 7) != 2)
     return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")

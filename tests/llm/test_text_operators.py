@@ -237,14 +237,76 @@ def test_language_model_matches_counts(docs):
     for i, w in words.items():
         counts.update(w if i % 3 else [])
     total, distinct = sum(counts.values()), len(counts)
-    for frequent in (5, 100_000):
-        for r in language_model.score_texts(docs, docs.where("doc_id % 3 != 0"), frequent).collect():
+    for training, at_once in ((docs.where("doc_id % 3 != 0"), 2000), (F.col("doc_id") % 3 != 0, 100_000)):
+        for r in language_model.score_texts(docs, training, at_once).collect():
             base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words[r.doc_id])
             assert (r.n_tokens, r.n_known, r.train_tokens) == (
                 len(words[r.doc_id]), sum(counts[w] > 0 for w in words[r.doc_id]), total)
             assert r.base_score == pytest.approx(base) and r.score < 0
-    chances = 10.0 ** language_model.log_chances(np.array([5, 70, 64**3 + 3]), np.array([3, 1, 4.0])).astype(float)
-    assert np.allclose(chances.reshape(-1, 64).sum(1), 1, atol=1e-5)
+    chances = 10.0 ** language_model.log_chances(np.array([5, 300, 256**2 + 3]), np.array([3, 1, 4.0])).astype(float)
+    assert np.allclose(chances.reshape(-1, 256).sum(1), 1, atol=1e-5)
+
+
+def byte_chance(byte, contexts, seen=frozenset()):
+    """The chance of a byte; ``contexts`` holds the counts after two, one and no bytes."""
+    n = {b: c for b, c in contexts[0].items() if b not in seen}
+    if len(contexts) == 1:
+        return n[byte] / sum(n.values())
+    total = sum(n.values()) + len(n)
+    if byte in n:
+        return n[byte] / total
+    return (len(n) / total if n else 1) * byte_chance(byte, contexts[1:], set(contexts[0]))
+
+
+def test_language_model_matches_a_plain_one(spark):
+    """Each text is cut into gaps with the word after them, the last into a gap and the end."""
+    draw = random.Random(8)
+    rows = [sentence(draw, 40) for _ in range(6)]
+    rows += [rows[1], rows[2] + "  \n" + rows[0].upper(), None, "", " é ", "новое слово", rows[3].replace(" ", "\t")]
+    learned = [i % 4 != 3 for i in range(len(rows))]
+    words, followed, contexts = Counter(), Counter(), Counter()
+    short = defaultdict(Counter)
+
+    def pieces(text):
+        data = re.sub(b"[A-Z]+", lambda m: m[0].lower(), (text or "").encode()) + b"\xff"
+        return data, [m.groups() for m in re.finditer(rb"([ \t-\r]*)([^ \t-\r\xff]+|\xff)", data)]
+
+    def windows(parts):
+        return [(tuple(parts[max(i - 3, 0) : i]), part) for i, part in enumerate(parts)]
+
+    for text, is_learned in zip(rows, learned, strict=True):
+        data, parts = pieces(text)
+        for i, byte in enumerate(data if is_learned else b""):
+            before = (b"\xff\xff" + data)[i : i + 2]
+            for width in (2, 1, 0):
+                short[before[2 - width :]][byte] += 1
+        if is_learned:
+            words.update(word for _, word in parts)
+            followed.update(windows(parts))
+            contexts.update(c for c, _ in windows(parts))
+    short[b""].update(range(256))
+    total = sum(words.values()) + len(words)
+
+    def expected(text):
+        data, parts = pieces(text)
+        cost = [math.log10(byte_chance(byte, [short[b] if (b := (b"\xff\xff" + data)[i + 2 - w : i + 2]) in short else {}
+                                              for w in (2, 1, 0)])) for i, byte in enumerate(data)]
+        score, at = 0.0, 0
+        for (context, part), (gap, word) in zip(windows(parts), parts, strict=True):
+            middle, end = at + len(gap), at + len(gap) + len(word)
+            score -= math.log10(contexts[context] + 1)
+            if followed[context, part]:
+                score += math.log10(followed[context, part])
+            elif words[word]:
+                score += sum(cost[at:middle]) + math.log10(words[word] / total)
+            else:
+                score += sum(cost[at:end]) + math.log10(len(words) / total)
+            at = end
+        return score
+
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 4 != 3, 20).collect()}
+    assert got == pytest.approx({i: expected(t) for i, t in enumerate(rows)}, rel=1e-4)
 
 
 def test_reworded_questions_are_found(spark):
