@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,68 +78,89 @@ def _chained(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     return mixed(hashes * np.uint64(0xD6E8FEB86659FD93) + more.astype(np.uint64))
 
 
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+def _kept(kind: int, bucket_bits: int) -> int:
+    """How many bits of a hash tell items of a kind apart."""
+    return 64 if kind == WORD else min(64, bucket_bits + 34)
 
 
-def _wide(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // size}").astype(np.int64)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers in as few bytes as the largest needs, all lowest bytes first, so that zeros stand together."""
+    numbers = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    columns = np.frombuffer(data, np.uint8).reshape(-1, size)
+    return np.ascontiguousarray(columns.T).view(f"u{len(columns)}").ravel().astype(np.uint64)
+
+
+def _text_bytes(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size, codec="zstd"), np.uint8)
 
 
 def text_blocks(rows: DataFrame) -> DataFrame:
-    """Rows of ``doc_id`` (a string), ``text, asked, learned`` in blocks of about ``BLOCK_BYTES``."""
-    names = ["doc_id", "text", "asked", "learned"]
+    """Rows of ``doc_id`` (a string), ``text, asked, learned`` in blocks of about ``BLOCK_BYTES``, texts compressed."""
+    def block(held: list[tuple]) -> pd.DataFrame:
+        ids, texts, asked, learned = map(list, zip(*held, strict=True))
+        data = _joined(texts)
+        return pd.DataFrame([[ids, asked, learned, len(data), pa.compress(data, codec="zstd", asbytes=True)]],
+                            columns=["doc_id", "asked", "learned", "size", "data"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
-
-        def block():
-            return pd.DataFrame([[*map(list, zip(*held, strict=True)), size]], columns=[*names, "size"])
-
         for batch in batches:
-            for row in batch[names].itertuples(index=False, name=None):
+            for row in batch.itertuples(index=False, name=None):
                 held.append(row)
                 size += len(row[1] or "") + 1
                 if size >= BLOCK_BYTES:
-                    yield block()
+                    yield block(held)
                     held, size = [], 0
         if held:
-            yield block()
+            yield block(held)
 
-    blocks = rows.select(names).mapInPandas(
-        run, "doc_id array<string>, text array<string>, asked array<boolean>, learned array<boolean>, size bigint")
+    blocks = rows.select("doc_id", "text", "asked", "learned").mapInPandas(
+        run, "doc_id array<string>, asked array<boolean>, learned array<boolean>, size bigint, data binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def block_counts(blocks: DataFrame, bucket_bits: int) -> DataFrame:
-    """Each block's distinct items by bucket, in order, and how often its learned texts hold them."""
+    """Each block's distinct items by bucket, in order, and how often its learned texts hold them.
+
+    Words keep 64 bits of their hash.  Contexts keep 34 beyond those that name the bucket, so about one
+    lookup in ten thousand may meet another context's count, however large the corpus.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        edges = np.arange(1, 2**bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits) if bucket_bits else []
+        buckets = np.arange(2**bucket_bits, dtype=np.uint64)
         for batch in batches:
-            for block, texts, learned in zip(batch["block"], batch["text"], batch["learned"], strict=True):
-                words, out = Words(_joined(texts)), []
+            for block, data, size, learned in zip(*(batch[c] for c in ("block", "data", "size", "learned")), strict=True):
+                words, out = Words(_text_bytes(data, size)), []
                 weights = np.repeat(np.asarray(learned, bool), words.sizes)
                 for kind, hashes in words.items.items():
-                    items, place = np.unique(hashes, return_inverse=True)
+                    kept = _kept(kind, bucket_bits)
+                    items, place = np.unique(hashes >> np.uint64(64 - kept), return_inverse=True)
                     n = np.bincount(place, weights, len(items)).astype(np.int64)
-                    cuts = [0, *np.searchsorted(items, edges), len(items)]
-                    out += [(kind, bucket, block, b - a, items[a:b].tobytes(), _narrow(n[a:b]).tobytes())
-                            for bucket, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                    starts = buckets << np.uint64(kept - bucket_bits) if bucket_bits else buckets
+                    cuts = np.append(np.searchsorted(items, starts), len(items))
+                    for bucket, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                        if b > a:
+                            steps = np.diff(items[a:b], prepend=starts[bucket])
+                            out.append((kind, bucket, block, b - a, _packed(steps), _packed(n[a:b])))
                 yield pd.DataFrame(out, columns=["kind", "bucket", "block", "size", "items", "n"])
 
-    return blocks.select("block", "text", "learned").mapInPandas(run, COUNTS)
+    return blocks.select("block", "data", "size", "learned").mapInPandas(run, COUNTS)
 
 
 def total_counts(counts: DataFrame) -> DataFrame:
     """The same rows with the counts of all blocks; ``total`` and ``known`` add up to a kind's occurrences and items."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        _, place = np.unique(np.frombuffer(b"".join(rows["items"]), np.uint64), return_inverse=True)
-        own = np.concatenate([_wide(n, size) for n, size in zip(rows["n"], rows["size"], strict=True)])
-        n = np.bincount(place, own).astype(np.int64)
+        items = [np.cumsum(_unpacked(i, size)) for i, size in zip(rows["items"], rows["size"], strict=True)]
+        own = [_unpacked(n, size) for n, size in zip(rows["n"], rows["size"], strict=True)]
+        _, place = np.unique(np.concatenate(items), return_inverse=True)
+        n = np.bincount(place, np.concatenate(own)).astype(np.int64)
         parts = np.split(n[place], np.cumsum(rows["size"])[:-1])
         first = np.arange(len(rows)) == 0
         return rows[["kind", "bucket", "block", "size"]].assign(
-            n=[_narrow(p).tobytes() for p in parts], total=first * n.sum(), known=first * (n > 0).sum())
+            n=[_packed(p) for p in parts], total=first * n.sum(), known=first * (n > 0).sum())
 
     return counts.groupBy("kind", "bucket").applyInPandas(
         run, "kind int, bucket bigint, block bigint, size bigint, n binary, total bigint, known bigint")
@@ -149,14 +171,15 @@ def context_counts(blocks: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SYMBOLS**3, np.int64)
         for batch in batches:
-            for texts, learned in zip(batch["text"], batch["learned"], strict=True):
-                data = _joined([t for t, is_learned in zip(texts, learned, strict=True) if is_learned])
-                seen, n = np.unique(_byte_contexts(data), return_counts=True)
-                total[seen] += n
+            for data, size, learned in zip(batch["data"], batch["size"], batch["learned"], strict=True):
+                data = _text_bytes(data, size)
+                ends = np.flatnonzero(data == END)
+                of_learned = np.repeat(np.asarray(learned, bool), np.diff(ends, prepend=-1))
+                total += np.bincount(_byte_contexts(data)[of_learned], minlength=SYMBOLS**3)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"context": seen, "n": total[seen]})
 
-    found = blocks.select("text", "learned").mapInPandas(run, "context bigint, n bigint")
+    found = blocks.select("data", "size", "learned").mapInPandas(run, "context bigint, n bigint")
     return found.groupBy("context").agg(F.sum("n").alias("n"))
 
 
@@ -224,13 +247,13 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, bucket_words: int
     all_words, new_word = np.log10(max(tokens + distinct, 1)), np.log10(max(distinct, 1))
 
     def run(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        data = _joined(block["text"][0])
+        data = _text_bytes(block["data"][0], block["size"][0])
         words = Words(data)
         found, n = found.sort_values(["kind", "bucket"]), {}
         for kind, hashes in words.items.items():
             of_kind = found[found["kind"] == kind]
-            totals = np.concatenate([_wide(c, size) for c, size in zip(of_kind["n"], of_kind["size"], strict=True)])
-            n[kind] = totals[np.unique(hashes, return_inverse=True)[1]]
+            totals = np.concatenate([_unpacked(c, size) for c, size in zip(of_kind["n"], of_kind["size"], strict=True)])
+            n[kind] = totals[np.unique(hashes >> np.uint64(64 - _kept(kind, bits)), return_inverse=True)[1]].astype(np.float64)
         spelt = np.concatenate([[0], np.cumsum(of_bytes.value[_byte_contexts(data)], dtype=np.float64)])
         gap, letters = spelt[words.start] - spelt[words.gap_start], spelt[words.end] - spelt[words.start]
         alone = gap - all_words + np.where(n[WORD] > 0, np.log10(np.maximum(n[WORD], 1)), new_word + letters)
