@@ -10,13 +10,15 @@ read back.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.contract import GRAIN
-from fieldatlas.operators import approx, audit, changes, documents, enrich, latency, reports, runs, specs, usage, verify
+from fieldatlas.operators import (approx, audit, changes, dependencies, documents, enrich, history, latency, observed,
+                                  overlap, reports, runs, specs, usage, verify)
 from fieldatlas.operators.flatten import field_rows
 from fieldatlas.plans.extraction import ExtractionOptions, checked_latest, extract_inventory, read_staged, stage
 from fieldatlas.plans.refresh import refresh_inventory
@@ -161,6 +163,14 @@ def measure_filter_dependencies(spark: SparkSession, d: str) -> DataFrame:
     return usage.measure_filters(_checked(spark, d))
 
 
+def removable_fields(spark: SparkSession, d: str) -> DataFrame:
+    return dependencies.removable_fields(_checked(spark, d))
+
+
+def column_impact(spark: SparkSession, d: str) -> DataFrame:
+    return dependencies.column_impact(field_rows(_checked(spark, d), "", keep=("response_id",)))
+
+
 def document_model_mismatch(spark: SparkSession, d: str) -> DataFrame:
     return runs.document_model_mismatch(_checked(spark, d))
 
@@ -182,6 +192,20 @@ def undocumented_attributes(spark: SparkSession, d: str) -> DataFrame:
     return specs.undocumented_attributes(_checked(spark, d), read_table(spark, d, "api_specs"))
 
 
+def attribute_type_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    latest = pick_latest(_responses(spark, d), listing_source.work_list(_listing(spark, d)))
+    return observed.type_conflicts(latest, read_table(spark, d, "api_specs"))
+
+
+def extract_unmapped_attributes(spark: SparkSession, d: str) -> DataFrame:
+    """Also logs which attributes the inventory reads that the newest spec no longer declares."""
+    snapshots = read_table(spark, d, "api_specs")
+    newest = snapshots.orderBy(F.desc("taken_at"), F.desc("snapshot_id")).limit(1)
+    for row in observed.undeclared_columns(newest).collect():
+        logging.getLogger(__name__).warning("spec %s no longer declares %s (column %s)", *row)
+    return observed.unmapped_attributes(_checked(spark, d), snapshots)
+
+
 # Field rows ------------------------------------------------------------------
 
 
@@ -249,6 +273,10 @@ def shared_view_reach(spark: SparkSession, d: str) -> DataFrame:
     return reports.shared_view_reach(_fields(spark, d))
 
 
+def covered_explores(spark: SparkSession, d: str) -> DataFrame:
+    return overlap.covered_explores(_fields(spark, d))
+
+
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     pairs, responses = listing_source.work_list(_listing(spark, d)), _responses(spark, d)
     path = scratch_dir(spark, "summary-staging")
@@ -278,6 +306,10 @@ def seen_in_counts(spark: SparkSession, d: str) -> DataFrame:
     return enrich.seen_in_counts(_staged_fields(spark, d, "project_name", *REACH))
 
 
+def seen_in_history(spark: SparkSession, d: str) -> DataFrame:
+    return history.seen_in_history(_responses(spark, d), listing_source.work_list(_listing(spark, d)))
+
+
 def visibility_by_model(spark: SparkSession, d: str) -> DataFrame:
     return reports.visibility_by_model(enrich.seen_in_counts_summary(_staged_fields(spark, d, *REACH)))
 
