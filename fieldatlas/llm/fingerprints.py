@@ -1,11 +1,13 @@
 """Fingerprints of texts as invertible Bloom lookup tables of their sentences.
 
-A text is a set of digests of its sentences, long ones in pieces.  The digests go to buckets by their own bits, and
+A text is a set of digests of its passages: single sentences at its beginning, so that short
+texts can be compared too, and further on a few sentences together.  Long sentences are cut
+into pieces.  The digests go to buckets by their own bits, and
 each bucket is a small table: a digest is added to one cell in each of three rows, and a
 cell keeps the number of its digests and the XOR of them and of their check values.
-Subtracting two versions' tables cancels the sentences they share.  What is left is
+Subtracting two versions' tables cancels the passages they share.  What is left is
 peeled: a cell with a single digest gives it away, the digest is taken out of its other
-cells, and so on until the tables are empty.  The recovered digests are the sentences
+cells, and so on until the tables are empty.  The recovered digests are the passages
 that differ.  A bucket that can't be peeled is built again twice as wide with other cells,
 twice at most; digests that still hide behind each other are then compared directly.
 
@@ -22,6 +24,7 @@ PER_BUCKET, WIDTH = 4, 4
 ROW_SHIFTS = (16, 28, 40)  # the bits of a digest that choose its cell in each row
 LONG = 200  # characters; longer sentences are cut
 WORDS_PER_PIECE, CHARACTERS_PER_PIECE = 16, 64
+SINGLE, TOGETHER = 8, 6  # the sentences at the beginning that stand alone, and about how many stand together after them
 ATTEMPTS, PEELS = 3, 10
 
 
@@ -43,15 +46,22 @@ def _cut_long(parts: Column, cut) -> Column:
     return F.flatten(F.transform(parts, lambda p: F.when(F.length(p) > LONG, cut(p)).otherwise(F.array(p))))
 
 
+def _together(parts: Column) -> Column:
+    """Passages of about six parts, each ending in a part whose hash says so; the first eight parts stand alone."""
+    return F.split(F.array_join(F.transform(parts, lambda p, i: F.when(
+        (i < SINGLE) | (F.pmod(F.xxhash64(p), F.lit(TOGETHER)) == 0), F.concat(p, F.lit("\n"))).otherwise(p)), " "), "\n")
+
+
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of the sentences of a text's paragraphs; none for null or blank texts.
+    """The distinct 64-bit digests of a text's passages; none for null or blank texts.
 
-    Paragraphs end at line breaks.  Sentences of more than 200 characters are cut where their
+    Sentences end at line breaks too.  Those of more than 200 characters are cut where their
     own words say so, and what is still longer, as text without spaces, where its characters
-    do.  An edit therefore changes only the pieces around it, and the others stay recognisable.
+    do.  Where passages end depends on the sentences at their ends alone.  An edit therefore
+    changes only the passages around it, and the others stay recognisable.
     """
     sentences = F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?]) ")
-    parts = _cut_long(_cut_long(sentences, _cut_by_words), _cut_by_characters)
+    parts = _together(_cut_long(_cut_long(sentences, _cut_by_words), _cut_by_characters))
     return F.array_distinct(F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
 
 
@@ -139,7 +149,7 @@ def fingerprint(digests: str) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """The share of two versions' sentences that both have, 0 to 1; two empty versions are alike."""
+    """The share of two versions' passages that both have, 0 to 1; two empty versions are alike."""
     return F.expr(f"if(size({a}) + size({b}) = 0, 1D, 1D - size({_differing(a, b)}) / (size({a}) + size({b})))")
 
 
