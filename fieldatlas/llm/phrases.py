@@ -1,15 +1,15 @@
 """Finds the phrases whose words belong together, for each language.
 
 Which phrases are frequent is found by partitioning.  The documents are dealt into a few
-shards, and in each shard every phrase is counted whose words are frequent there; the support
-asked for is lowered to the shard's share of the language's words.  A phrase that is frequent
-overall reaches that support in one shard at least, so the shards' frequent phrases together
-miss none.  All of them are then counted exactly over all documents.
+shards, and a phrase becomes a candidate where it is frequent in one shard; the support asked
+for is lowered to the shard's share of the language's words.  A phrase that is frequent overall
+reaches that support in one shard at least, so no phrase is missed.  A candidate's counts in all
+shards add up to its exact count.
 
 The number of shards is fixed, and each is counted by many tasks, so that the support stays
-well above one however large the corpus is.  Inside a shard, longer phrases are only counted
-where all their pairs of words are frequent.  Which phrases are still wanted is told by a
-filter of fixed size; it lets a few others through, which the counts then rule out.
+well above one however large the corpus is.  Longer phrases are only counted where all their
+pairs of words are frequent.  Phrases are counted as hashes.  Only those found frequent are
+spelled out, most of them from a small part of the documents.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from fieldatlas.llm.tables import read_table, staged
 
 SHARDS, LONGEST = 2, 4
 FILTER_BITS = 27
-CHUNK, HELD, SPELLED = 1_000_000, 3_000_000, 800_000  # characters worked on at once; hashes and phrases held before they are counted
+CHUNK, HELD = 1_000_000, 3_000_000  # characters worked on at once; hashes held before they are counted
+SPELLED_FROM, SENT_BITS = 8, 20  # one document in so many spells most phrases; phrases a task remembers
 SALTS = 32
 _ENDS, _BLANK = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -120,7 +121,7 @@ def word_totals(docs: DataFrame) -> DataFrame:
 
 
 def shard_counts(docs: DataFrame, lengths: tuple[int, ...], pairs=None) -> DataFrame:
-    """``shard, lang, hash, n``: how often each phrase of these ``lengths`` occurs in each shard.
+    """``lang, hash, n``: how often each phrase of these ``lengths`` occurs, as a list with each shard's count.
 
     ``pairs`` is a broadcast filter of the pairs of words that longer phrases may hold.
     """
@@ -150,47 +151,32 @@ def shard_counts(docs: DataFrame, lengths: tuple[int, ...], pairs=None) -> DataF
         yield from counted()
 
     # A task's rows are counts already, so they are dealt out before they are added up.
-    group = ["shard", "lang", "hash"]
-    return docs.mapInPandas(run, "shard int, lang string, hash bigint, n bigint").repartition(*group).groupBy(*group).agg(
-        F.sum("n").alias("n"))
+    counts = docs.mapInPandas(run, "shard int, lang string, hash bigint, n bigint").repartition("lang", "hash")
+    in_shards = [F.sum(F.when(F.col("shard") == shard, F.col("n")).otherwise(0)).alias(f"n{shard}") for shard in range(SHARDS)]
+    return counts.groupBy("lang", "hash").agg(*in_shards).select("lang", "hash", F.array(*[f"n{i}" for i in range(SHARDS)]).alias("n"))
 
 
-def exact_counts(docs: DataFrame, wanted) -> DataFrame:
-    """``lang, phrase, length, f``: how often the phrases that pass the broadcast filter occur, and a few others."""
+def spelled(docs: DataFrame, wanted) -> DataFrame:
+    """``hash, lang, length, phrase`` of the phrases in ``docs`` that pass the broadcast filter, and of a few others."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spelled: dict[str, dict[int, bytes]] = {}  # by language and hash
-        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
-
-        def counted():
-            for lang, found in ((lang, found) for lang, found in held.items() if found):
-                hashes, at = np.unique(np.concatenate([h for h, _ in found]), return_inverse=True)
-                n = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
-                for i in range(0, len(n), 100_000):
-                    words = [spelled[lang][key].split() for key in hashes[i : i + 100_000].tolist()]
-                    yield pd.DataFrame({"lang": lang, "length": list(map(len, words)), "f": n[i : i + 100_000],
-                                        "phrase": [b" ".join(w).decode("utf-8", "replace") for w in words]})
-
+        sent = np.zeros(2**SENT_BITS, np.uint64)  # a phrase may take another's place, which is then given again
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                known, found_in = spelled.setdefault(lang, {}), held.setdefault(lang, [])
                 for chunk in _chunks(texts):
                     starts, ends, words, piece = _words(np.frombuffer(chunk, np.uint8))
                     for length, place, hashes in _phrases(words, piece, _language_code(lang)):
                         keep = np.flatnonzero(_passes(wanted.value, hashes))
-                        found, first, n = np.unique(hashes[keep], return_index=True, return_counts=True)
-                        found_in.append((found, n))
+                        keep = keep[sent[hashes[keep] & np.uint64(len(sent) - 1)] != hashes[keep]]
+                        if not len(keep):
+                            continue
+                        found, first = np.unique(hashes[keep], return_index=True)
+                        sent[found & np.uint64(len(sent) - 1)] = found
                         at = place[keep[first]]
-                        for key, a, b in zip(found.tolist(), starts[at].tolist(), ends[at + length - 1].tolist(), strict=True):
-                            if key not in known:
-                                known[key] = chunk[a:b]
-                    if sum(map(len, spelled.values())) > SPELLED:
-                        yield from counted()
-                        for kept in (*held.values(), *spelled.values()):
-                            kept.clear()
-        yield from counted()
+                        yield pd.DataFrame({"hash": found.view(np.int64), "lang": lang, "length": length, "phrase": [
+                            b" ".join(chunk[a:b].split()).decode("utf-8", "replace")
+                            for a, b in zip(starts[at].tolist(), ends[at + length - 1].tolist(), strict=True)]})
 
-    return docs.mapInPandas(run, "lang string, length int, phrase string, f bigint").groupBy("lang", "phrase", "length").agg(
-        F.sum("f").alias("f"))
+    return docs.mapInPandas(run, "hash bigint, lang string, length int, phrase string").distinct()
 
 
 def frequent_phrases(docs: DataFrame, support: int) -> tuple[DataFrame, DataFrame]:
@@ -200,19 +186,26 @@ def frequent_phrases(docs: DataFrame, support: int) -> tuple[DataFrame, DataFram
     """
     totals = staged(word_totals(docs), "word-totals")
     by_language = totals.groupBy("lang").agg(F.sum("words").alias("n"))
-    shares = totals.where("words > 0").join(by_language, "lang").select(
-        "shard", "lang", F.expr(f"({support} * words + n - 1) div n").alias("least"))
+    share = F.struct("shard", F.expr(f"({support} * words + n - 1) div n"))
+    shares = totals.where("words > 0").join(by_language, "lang").groupBy("lang").agg(
+        F.map_from_entries(F.collect_list(share)).alias("least"))
     shares = F.broadcast(shares) if fits(shares) else shares
     broadcast = docs.sparkSession.sparkContext.broadcast
 
     def mined(lengths, pairs=None):
-        counts = shard_counts(docs, lengths, pairs).join(shares, ["shard", "lang"])
-        return staged(counts.where("n >= least").select("hash").distinct(), "frequent")
+        candidates = shard_counts(docs, lengths, pairs).join(shares, "lang").where(
+            "exists(sequence(0, size(n) - 1), shard -> n[shard] >= try_element_at(least, shard))")
+        exact = candidates.select("hash", F.expr("aggregate(n, 0L, (a, b) -> a + b)").alias("f"))
+        return staged(exact.where(F.col("f") >= support), "frequent")
 
     short = mined((1, 2))
-    long = mined((3, 4), broadcast(wanted_bits(short)))
-    wanted = broadcast(wanted_bits(short.unionByName(long)))
-    return staged(exact_counts(docs, wanted).where(F.col("f") >= support), "phrases"), by_language
+    frequent = short.unionByName(mined((3, 4), broadcast(wanted_bits(short))))
+    few = F.pmod(F.xxhash64("text"), F.lit(SPELLED_FROM)) == 0
+    most = staged(spelled(docs.where(few), broadcast(wanted_bits(frequent))), "spelled")
+    rest = staged(frequent.join(most, "hash", "left_anti"), "unspelled")
+    if not rest.isEmpty():
+        most = most.unionByName(spelled(docs.where(~few), broadcast(wanted_bits(rest))).join(rest, "hash", "left_semi"))
+    return staged(frequent.join(most, "hash").select("lang", "phrase", "length", "f"), "phrases"), by_language
 
 
 def _scored(phrases: DataFrame) -> DataFrame:

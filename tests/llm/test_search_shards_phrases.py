@@ -135,6 +135,13 @@ def test_phrases_match_counting_everything(table, monkeypatch):
         assert wanted and sorted(map(tuple, got)) == wanted
 
 
+def test_phrases_found_in_copies_of_one_text_only(spark):
+    # Made-up texts, each copied 30 times, so that most of them lie outside the part read first for spelling.
+    texts = [(f"alpha{i} beta{i} gamma{i}", "en") for i in range(12) for _ in range(30)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, phrases.collocations(table).collect())) == sorted(brute_phrases(texts, 30, 2000))
+
+
 def test_empty_tables(spark, docs):
     none, queries = docs.limit(0), docs.limit(12).select(F.col("doc_id").alias("item_id"), "text")
     for result in (ranked_search.ranked_documents(none, queries), ranked_search.ranked_documents(docs, queries.limit(0)),
