@@ -76,7 +76,7 @@ def stream_fields(spark: SparkSession, listing: DataFrame, responses: DataFrame,
                   available_now: bool = True):
     """Start the field-row stream; returns the streaming query.
 
-    ``sink`` receives ``batch=<id>/_part=field|reject`` folders in the staged
+    ``sink`` receives ``batch=<id>`` folders in the staged
     layout (see :func:`read_streamed_fields` and :func:`read_streamed_quarantine`).
     """
     place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
