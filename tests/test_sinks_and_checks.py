@@ -12,7 +12,8 @@ from catalog import LISTING, RESPONSES
 
 from fieldatlas.functions.contract import INVENTORY_COLUMNS, INVENTORY_SCHEMA, LEGACY_FIELDS_SCHEMA, STORED_FIELDS_SCHEMA
 from fieldatlas.operators import audit, enrich, verify
-from fieldatlas.plans.extraction import ExtractionOptions, unenriched_rows
+from fieldatlas.plans.extraction import (ExtractionOptions, checked_latest, extract_inventory, read_staged, stage,
+                                         unenriched_rows)
 from fieldatlas.sinks.inventory import check_format, read_inventory, write_inventory
 
 
@@ -57,6 +58,31 @@ def test_parquet_split_by_model(spark, inventory, scratch):
     assert collections.Counter(map(_norm, back.collect())) == collections.Counter(map(_norm, inventory.collect()))
 
 
+@pytest.mark.parametrize("entries", [0, 10, 1_000_000])
+def test_widely_seen_names_get_the_same_lists(spark, scratch, entries):
+    listing, responses = frames(spark, LISTING, RESPONSES)
+    rows = unenriched_rows(listing, responses, ExtractionOptions(extracted_at="t"))
+    enrich.seen_in_summary(rows).write.parquet(f"{scratch}/summary")
+    got = enrich.enrich_widely_seen(rows, spark.read.parquet(f"{scratch}/summary"), "model_name", entries)
+    assert collections.Counter(map(_norm, got.collect())) == collections.Counter(map(_norm, enrich.enrich_seen_in(rows).collect()))
+
+
+def test_rows_of_a_model_are_exported_to_one_file(spark, scratch):
+    listing, responses = frames(spark, LISTING, RESPONSES, scratch)
+    extract_inventory(listing, responses.repartition(6), "parquet", f"{scratch}/split", f"{scratch}/rejects", partition_by_model=True)
+    folders = glob.glob(f"{scratch}/split/model_folder=*")
+    assert folders and all(len(glob.glob(f"{folder}/*.parquet")) == 1 for folder in folders)
+
+
+def test_staging_does_not_sort_the_rows(spark, scratch):
+    listing, responses = frames(spark, LISTING, RESPONSES)
+    options = ExtractionOptions(extracted_at="t")
+    stage(checked_latest(listing, responses, options), options, f"{scratch}/staged")
+    assert not glob.glob(f"{scratch}/staged/_part=*")  # a folder for each kind would need sorted rows
+    fields, rejects = read_staged(spark, f"{scratch}/staged")
+    assert fields.count() == unenriched_rows(listing, responses, options).count() and rejects.count()
+
+
 def test_jsonl_keeps_null_keys(inventory, scratch):
     write_inventory(inventory, "jsonl", f"{scratch}/j")
     lines = [line for p in glob.glob(f"{scratch}/j/*.json") for line in open(p, encoding="utf-8")]
