@@ -9,6 +9,7 @@ import os
 import pytest
 from builders import frames
 from catalog import LISTING, RESPONSES
+from pyspark.sql import functions as F
 
 from fieldatlas.functions.contract import INVENTORY_COLUMNS, INVENTORY_SCHEMA, LEGACY_FIELDS_SCHEMA, STORED_FIELDS_SCHEMA
 from fieldatlas.operators import audit, enrich, verify
@@ -67,6 +68,24 @@ def test_widely_seen_names_get_the_same_lists(spark, scratch, entries):
     assert collections.Counter(map(_norm, got.collect())) == collections.Counter(map(_norm, enrich.enrich_seen_in(rows).collect()))
 
 
+def test_rows_of_a_widely_seen_name_are_dealt_out(spark, scratch, monkeypatch):
+    monkeypatch.setattr(enrich, "PART_ENTRIES", 100, raising=False)
+    listing, responses = frames(spark, LISTING, RESPONSES)
+    row = unenriched_rows(listing, responses, ExtractionOptions(extracted_at="t")).limit(1)
+    explores = spark.range(60).select(F.concat(F.lit("e"), "id").alias("explore_name"))
+    row.drop("explore_name").crossJoin(explores).select(*row.columns).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    enrich.seen_in_summary(rows).write.parquet(f"{scratch}/summary")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = enrich.enrich_widely_seen(rows, spark.read.parquet(f"{scratch}/summary"), entries=10)
+        assert got.select(F.spark_partition_id()).distinct().count() > 1
+        assert collections.Counter(map(_norm, got.collect())) == collections.Counter(map(_norm, enrich.enrich_seen_in(rows).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_rows_of_a_model_are_exported_to_one_file(spark, scratch):
     listing, responses = frames(spark, LISTING, RESPONSES, scratch)
     extract_inventory(listing, responses.repartition(6), "parquet", f"{scratch}/split", f"{scratch}/rejects", partition_by_model=True)
