@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldatlas.functions.contract import INVENTORY_COLUMNS, INVENTORY_SCHEMA, LEGACY_FIELDS_SCHEMA, STORED_FIELDS_SCHEMA
 from fieldatlas.operators import audit, enrich, verify
+from fieldatlas.plans import jobs
 from fieldatlas.plans.extraction import (ExtractionOptions, checked_latest, extract_inventory, read_staged, stage,
                                          unenriched_rows)
 from fieldatlas.sinks.inventory import check_format, read_inventory, write_inventory
@@ -86,6 +87,12 @@ def test_rows_of_a_widely_seen_name_are_dealt_out(spark, scratch, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_the_summary_counts_the_field_rows_once(spark, scratch):
+    frames(spark, LISTING, RESPONSES, scratch)
+    plan = jobs.run_summary(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Expand ") == 1
+
+
 def test_rows_of_a_model_are_exported_to_one_file(spark, scratch):
     listing, responses = frames(spark, LISTING, RESPONSES, scratch)
     extract_inventory(listing, responses.repartition(6), "parquet", f"{scratch}/split", f"{scratch}/rejects", partition_by_model=True)
