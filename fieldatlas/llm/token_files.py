@@ -30,6 +30,7 @@ from fieldatlas.session import scratch_dir
 
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 LARGEST = np.array([(1 << 60 // count) - 1 for count in COUNTS], np.uint64)
+NARROWEST = np.searchsorted(LARGEST, np.arange(1 << 16, dtype=np.uint64)).astype(np.uint8)  # selectors of small values
 ESCAPE = 15
 BLOCK_IDS = 200_000
 BLOCK = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, offsets array<bigint>, words binary"
@@ -48,7 +49,8 @@ def encode_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
         return np.zeros(0, np.uint64), np.zeros(len(lengths), np.int64)
     longest = min(COUNTS[0], n)
     room = np.minimum(np.repeat(ends, lengths) - np.arange(n), longest).astype(np.uint8)  # values left in the run
-    need = np.searchsorted(LARGEST, values).astype(np.uint8)  # the narrowest selector for each value
+    small = values.max() < len(NARROWEST)
+    need = NARROWEST[values] if small else np.searchsorted(LARGEST, values).astype(np.uint8)  # the narrowest selector for each value
     choice, widest, count = np.full(n, ESCAPE, np.uint8), need, 1
     for selector in range(len(COUNTS) - 1, -1, -1):
         if COUNTS[selector] > longest:
@@ -59,8 +61,7 @@ def encode_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
         if not fits.any():
             break
         choice[: n - count + 1][fits] = selector
-    take = np.array([*COUNTS, 0, 1], np.int64)[choice]
-    step, starts, at = take.tolist(), [], 0
+    step, starts, at = np.array([*COUNTS, 0, 1], np.uint8)[choice].tobytes(), [], 0
     while at < n:
         starts.append(at)
         at += step[at]
@@ -72,10 +73,11 @@ def encode_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     words[place] = chosen << np.uint64(60)
     words[place[escaped] + 1] = values[starts[escaped]]
     for selector in np.unique(chosen[~escaped]):
-        of = chosen == selector
-        count = COUNTS[int(selector)]
+        of = np.flatnonzero(chosen == selector)
+        first, packed, count = starts[of], selector << np.uint64(60), COUNTS[int(selector)]
         for k in range(count):
-            words[place[of]] |= values[starts[of] + k] << np.uint64(k * (60 // count))
+            packed = packed | values[first + k] << np.uint64(k * (60 // count))
+        words[place[of]] = packed
     return words, np.append(place, len(words))[np.searchsorted(starts, ends - lengths)]
 
 
@@ -96,9 +98,10 @@ def decode(words: np.ndarray) -> np.ndarray:
     out[starts[raw]] = words[raw]
     for selector in np.unique(selectors[~raw]):
         if selector != ESCAPE:
-            of, count = (selectors == selector) & ~raw, COUNTS[selector]
+            of, count = np.flatnonzero((selectors == selector) & ~raw), COUNTS[selector]
+            first, packed = starts[of], words[of]
             for k in range(count):
-                out[starts[of] + k] = (words[of] >> np.uint64(k * (60 // count))) & np.uint64((1 << 60 // count) - 1)
+                out[first + k] = (packed >> np.uint64(k * (60 // count))) & np.uint64((1 << 60 // count) - 1)
     return out
 
 

@@ -179,6 +179,13 @@ def test_simple8b_round_trip():
             assert (token_files.decode(words[a:b]) == run).all()
 
 
+def test_small_values_are_packed_alike_beside_large_ones():
+    values = np.concatenate([np.arange(70), np.repeat([4095, 4096, 32767, 32768, 65535], 9)]).astype(np.uint64)
+    beside, first = token_files.encode_runs(np.append(values, np.uint64(2**40)), np.array([len(values), 1]))
+    assert (token_files.encode(values) == beside[: first[1]]).all()
+    assert (token_files.decode(beside)[:-1] == values).all()
+
+
 def test_ids_do_not_depend_on_the_cache(docs, tokenizer):
     plain_encoder, held = Tokenizer.from_file(tokenizer), [t or "" for t in texts()] + ["a  b", " ", "it's 5kg<|endoftext|> x", "x\n  y é. ,é z_z"]
     for limit in (50, 10**6):
