@@ -6,6 +6,7 @@ import collections
 import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from builders import frames
 from catalog import LISTING, RESPONSES
@@ -87,6 +88,28 @@ def test_rows_of_a_widely_seen_name_are_dealt_out(spark, scratch, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_tasks_get_equal_shares_of_long_lists(spark, scratch):
+    listing, responses = frames(spark, LISTING, RESPONSES)
+    row = unenriched_rows(listing, responses, ExtractionOptions(extracted_at="t")).limit(1)
+    explores = spark.range(400).select(F.concat(F.lit("e"), "id").alias("explore_name"))
+    row.drop("explore_name").crossJoin(explores).select(*row.columns).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    enrich.seen_in_summary(rows).write.parquet(f"{scratch}/summary")
+    got = enrich.enrich_widely_seen(rows, spark.read.parquet(f"{scratch}/summary"), entries=10)
+    shares = [r[1] for r in got.groupBy(F.spark_partition_id()).agg(F.sum(F.size("seen_explores"))).collect()]
+    assert sum(shares) == 400 * 400 and max(shares) < 400 * 400 / 3
+
+
+def test_inventory_files_have_small_row_groups(spark, scratch):
+    listing, responses = frames(spark, LISTING, RESPONSES)
+    row = unenriched_rows(listing, responses, ExtractionOptions(extracted_at="t")).limit(1)
+    text = spark.range(0, 80_000, 1, 1).select(F.concat("id", F.repeat(F.lit("x"), 1000)).alias("sql"))
+    write_inventory(text.crossJoin(F.broadcast(row.drop("sql"))), "parquet", f"{scratch}/inventory", has_rows=True,
+                    compression="none")
+    (file,) = glob.glob(f"{scratch}/inventory/*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups > 1
+
+
 def test_the_summary_counts_the_field_rows_once(spark, scratch):
     frames(spark, LISTING, RESPONSES, scratch)
     plan = jobs.run_summary(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
